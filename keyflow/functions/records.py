@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import (
+    evaluate_once,
     field,
     is_malformed,
     is_nested,
@@ -61,9 +62,7 @@ def decode_flat(
         utf8_text("key").alias("old_key"),
         utf8_text("value").alias("value_text"),
     )
-    # A separate projection keeps the parse from being repeated in each
-    # expression that reads it.
-    parsed = staged.withColumn("_v", parse_variant(F.col("value_text")))
+    parsed = evaluate_once(staged, parse_variant(F.col("value_text")), "_v")
     text = F.col("value_text")
     v = F.col("_v")
     members = {f: field(v, f) for f in fields}
@@ -78,23 +77,26 @@ def decode_flat(
         .when(members[key_field].isNull(), F.lit(NO_KEY))
         .when(nested_any, F.lit(NOT_TEXT))
     )
-    with_reason = parsed.withColumn("reason", reason)
-    good = F.col("reason").isNull()
-    texts = [F.when(good, scalar_text(members[f])).alias(f) for f in fields]
-    key = F.when(good, F.coalesce(scalar_text(members[key_field]), F.lit("null")))
-    return with_reason.select(
+    key_text = F.coalesce(scalar_text(members[key_field]), F.lit("null"))
+    decoded = F.struct(
+        reason.alias("reason"),
+        key_text.alias("key"),
+        *[scalar_text(members[f]).alias(f) for f in fields],
+    )
+    out = evaluate_once(parsed, decoded, "_d")
+    good = F.col("_d.reason").isNull()
+    return out.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         "old_key",
         "value_text",
-        "reason",
-        key.alias("key"),
-        *texts,
+        F.col("_d.reason").alias("reason"),
+        F.when(good, F.col("_d.key")).alias("key"),
+        *[F.when(good, F.col(f"_d.{f}")).alias(f) for f in fields],
     )
 
-
 def is_good(reason: Column | None = None) -> Column:
     r = F.col("reason") if reason is None else reason
     return r.isNull()

@@ -9,7 +9,7 @@ expression, so decoding stays inside the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reader options for the lenient object syntax producers sometimes emit:
@@ -34,6 +34,16 @@ def parse_variant(text: Column) -> Column:
     return F.from_json(text, "variant", LENIENT_JSON)
 
 
+def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, computed exactly once per row.
+
+    The optimizer pushes filters below projections by inlining the projected
+    expressions, which would repeat an expensive parse in every predicate
+    that reads it. A one-element generator is a barrier for that rewrite.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def is_malformed(text: Column) -> Column:
     """True when ``text`` is not a single parseable JSON object.
 

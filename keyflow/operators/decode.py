@@ -15,6 +15,7 @@ from keyflow.functions.records import decode_flat, is_bad, is_good
 from keyflow.functions.text import utf8_text
 from keyflow.schemas import LOCATION_FIELDS, USER_FIELDS
 from keyflow.sources.topics import dedupe as dedupe_records
+from keyflow.sources.topics import ensure_parallelism
 
 META = ("partition", "offset", "timestamp")
 
@@ -31,13 +32,13 @@ def classify_locations(env: DataFrame) -> DataFrame:
 
 def decode_users(env: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Good user records: ``partition, offset, timestamp, key`` and the user fields."""
-    src = dedupe_records(env) if dedupe else env
+    src = dedupe_records(env) if dedupe else ensure_parallelism(env)
     return classify_users(src).where(is_good()).select(*META, "key", *USER_FIELDS)
 
 
 def decode_locations(env: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Good location records: ``partition, offset, timestamp, key`` and the location fields."""
-    src = dedupe_records(env) if dedupe else env
+    src = dedupe_records(env) if dedupe else ensure_parallelism(env)
     return classify_locations(src).where(is_good()).select(*META, "key", *LOCATION_FIELDS)
 
 

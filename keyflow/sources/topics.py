@@ -97,6 +97,19 @@ def stream_dump(
     return reader.load(folder)
 
 
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy work.
+
+    Parsing JSON costs far more than reading it. Large inputs already arrive
+    in many file splits and pass through unchanged; a small input that lands
+    in fewer splits than the cluster has cores is spread round-robin first.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def dedupe(env: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 

@@ -231,3 +231,69 @@ def late_records(folder: str, lateness=timedelta(minutes=3)):
                             (best - r["timestamp"]) // timedelta(milliseconds=1)))
             best = r["timestamp"] if best is None else max(best, r["timestamp"])
     return out
+
+
+def decode_profile(value: bytes | None):
+    """(status, fields, locations): status is None (good), 'null' or a reason."""
+    if value is None:
+        return "null", None, None
+    try:
+        o = parse(text(value), allow_repeats=True)
+    except ValueError:
+        return "not_object", None, None
+    if not isinstance(o, dict):
+        return "not_object", None, None
+    if any(isinstance(o.get(f), (dict, list)) for f in USER_FIELDS):
+        return "not_text", None, None
+    fields = {f: scalar(o.get(f)) for f in USER_FIELDS}
+    if "user_locations" not in o:
+        return None, fields, []
+    ul = o["user_locations"]
+    if ul is None:
+        return None, fields, None
+    if not isinstance(ul, list):
+        return "not_list", None, None
+    locs = []
+    for e in ul:
+        if e is None:
+            locs.append(None)
+        elif not isinstance(e, dict):
+            return "bad_element", None, None
+        elif any(isinstance(e.get(f), (dict, list)) for f in LOCATION_FIELDS):
+            return "not_text", None, None
+        else:
+            locs.append(tuple(scalar(e.get(f)) for f in LOCATION_FIELDS))
+    return None, fields, locs
+
+
+def profiles(folder: str):
+    out = []
+    for r in dedupe(load(folder, "profile_records")):
+        status, fields, locs = decode_profile(r["value"])
+        out.append({**r, "status": status, "fields": fields, "locations": locs})
+    return out
+
+
+def location_lists(folder: str):
+    out = {}
+    for r in dedupe(load(folder, "location_lists")):
+        if r["value"] is None:
+            continue
+        try:
+            o = parse(text(r["value"]), allow_repeats=True)
+        except ValueError:
+            continue
+        if not isinstance(o, list):
+            continue
+        locs, ok = [], True
+        for e in o:
+            if e is None:
+                locs.append(None)
+            elif not isinstance(e, dict) or any(isinstance(e.get(f), (dict, list)) for f in LOCATION_FIELDS):
+                ok = False
+                break
+            else:
+                locs.append(tuple(scalar(e.get(f)) for f in LOCATION_FIELDS))
+        if ok:
+            out[(r["partition"], r["offset"])] = (text(r["key"]), locs)
+    return out

@@ -76,3 +76,37 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/keyflow-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Needed before operators that run Python functions on executors (keyed
+    state with ``applyInPandasWithState``) when the package is not installed
+    on the cluster's images. The package is zipped once per application into
+    the shared folder and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    import keyflow
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(keyflow.__file__))
+    target = run_folder(spark, "python")
+    local = target.removeprefix("file:")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "keyflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -1,0 +1,141 @@
+"""Keyed state for the live job on streams.
+
+Spark cannot chain a streaming aggregate into a join, so the user table and
+the lookup against it are one stateful operator: records of both topics are
+tagged and grouped by user key, and ``applyInPandasWithState`` keeps the
+current user of each key in the state store (RocksDB in production), with
+no timeout, as the live job never forgets a user.
+
+Within one micro-batch a key's records are combined, copies dropped, and
+replayed in the order ``(timestamp, users before locations, partition,
+offset)``; records of a later micro-batch come after all earlier ones. The
+per-group work is vectorized with NumPy: the row of the latest user is
+carried forward with an index fill rather than a Python loop over rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from keyflow.operators.asof import LOCATION_SIDE, USER_SIDE
+from keyflow.schemas import LOCATION_FIELDS, USER_FIELDS
+from keyflow.session import ship_package
+
+STATE_SCHEMA = "id STRING, first_name STRING, last_name STRING, user_address STRING"
+
+JOINED_SCHEMA = (
+    "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, id STRING, "
+    "first_name STRING, last_name STRING, user_address STRING, location_id STRING, "
+    "lat STRING, lng STRING, user_id STRING"
+)
+
+LATEST_SCHEMA = (
+    "key STRING, id STRING, first_name STRING, last_name STRING, user_address STRING, "
+    "timestamp TIMESTAMP, partition INT, offset BIGINT"
+)
+
+LATEST_STATE_SCHEMA = (
+    "id STRING, first_name STRING, last_name STRING, user_address STRING, "
+    "timestamp TIMESTAMP, partition INT, offset BIGINT"
+)
+
+ORDER = ["timestamp", "side", "partition", "offset"]
+LOCATION_COLUMNS = ["location_id", "lat", "lng", "user_id"]
+
+
+def tagged_records(users: DataFrame, locations: DataFrame) -> DataFrame:
+    """Decoded users and locations as one flat tagged stream."""
+    u = users.select(
+        "key", "timestamp", F.lit(USER_SIDE).alias("side"), "partition", "offset",
+        *USER_FIELDS,
+        *[F.lit(None).cast("string").alias(c) for c in LOCATION_COLUMNS],
+    )
+    loc = locations.select(
+        "key", "timestamp", F.lit(LOCATION_SIDE).alias("side"), "partition", "offset",
+        *[F.lit(None).cast("string").alias(c) for c in USER_FIELDS],
+        *[F.col(f).alias(c) for f, c in zip(LOCATION_FIELDS, LOCATION_COLUMNS)],
+    )
+    return u.unionByName(loc)
+
+
+def _combined(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    pdf = pdf.drop_duplicates(["side", "partition", "offset"])
+    return pdf.sort_values(ORDER, kind="stable").reset_index(drop=True)
+
+
+def _enrich_group(
+    key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    pdf = _combined(pdfs)
+    if pdf.empty:
+        return
+    is_user = (pdf["side"] == USER_SIDE).to_numpy()
+    # Index of the latest user row at or before each row, -1 if none yet.
+    idx = np.where(is_user, np.arange(len(pdf)), -1)
+    idx = np.maximum.accumulate(idx)
+    users = pdf.loc[:, list(USER_FIELDS)].to_numpy(dtype=object)
+    prior = state.get if state.exists else None
+    locs = ~is_user
+    known = locs & ((idx >= 0) | (prior is not None))
+    if known.any():
+        rows = pdf.loc[known]
+        picked = idx[known]
+        fields = np.empty((len(rows), len(USER_FIELDS)), dtype=object)
+        from_batch = picked >= 0
+        fields[from_batch] = users[picked[from_batch]]
+        if prior is not None and (~from_batch).any():
+            fields[~from_batch] = np.array(prior, dtype=object)
+        out = pd.DataFrame(fields, columns=list(USER_FIELDS))
+        out.insert(0, "key", key[0])
+        out.insert(0, "timestamp", rows["timestamp"].to_numpy())
+        out.insert(0, "offset", rows["offset"].to_numpy())
+        out.insert(0, "partition", rows["partition"].to_numpy())
+        for c in LOCATION_COLUMNS:
+            out[c] = rows[c].to_numpy()
+        yield out
+    if is_user.any():
+        state.update(tuple(users[idx[-1]]))
+
+
+def enrich_with_state(tagged: DataFrame) -> DataFrame:
+    """Stream of joined rows (columns as the batch point-in-time join)."""
+    ship_package(tagged.sparkSession)
+    return tagged.groupBy("key").applyInPandasWithState(
+        _enrich_group, JOINED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _latest_group(
+    key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    pdf = _combined(pdfs)
+    if pdf.empty:
+        return
+    last = pdf.iloc[-1]
+    record = tuple(last[c] for c in (*USER_FIELDS, "timestamp", "partition", "offset"))
+    state.update(record)
+    yield pd.DataFrame([(key[0], *record)], columns=LATEST_SCHEMA_COLUMNS)
+
+
+LATEST_SCHEMA_COLUMNS = ["key", *USER_FIELDS, "timestamp", "partition", "offset"]
+
+
+def latest_with_state(users: DataFrame) -> DataFrame:
+    """Update stream of the current user of each key touched by a micro-batch."""
+    ship_package(users.sparkSession)
+    tagged = users.select(
+        "key", "timestamp", F.lit(USER_SIDE).alias("side"), "partition", "offset", *USER_FIELDS
+    )
+    return tagged.groupBy("key").applyInPandasWithState(
+        _latest_group, LATEST_SCHEMA, LATEST_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )

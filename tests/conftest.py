@@ -52,3 +52,12 @@ def odd() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="keyflow-case-")
+
+
+def null_safe(t: tuple) -> tuple:
+    """Sort key for rows that may hold NULLs."""
+    return tuple((x is None, x) for x in t)
+
+
+def sorted_rows(rows) -> list[tuple]:
+    return sorted((tuple(r) for r in rows), key=null_safe)

@@ -297,3 +297,39 @@ def location_lists(folder: str):
         if ok:
             out[(r["partition"], r["offset"])] = (text(r["key"]), locs)
     return out
+
+
+def merge_profiles(folder: str):
+    """Apply good users and locations to the stored profiles one record at a time."""
+    rows = {}
+    for r in load(folder, "profile_store"):
+        lst = None if r["user_locations"] is None else [
+            None if e is None else tuple(e[f] for f in LOCATION_FIELDS) for e in r["user_locations"]
+        ]
+        rows[r["id"]] = {**{f: r[f] for f in USER_FIELDS}, "user_locations": lst, "updated_at": r["updated_at"]}
+    events = [((u["timestamp"], 0, u["partition"], u["offset"]), u) for u in good(users(folder))]
+    events += [((x["timestamp"], 1, x["partition"], x["offset"]), x) for x in good(locations(folder))]
+    events.sort(key=lambda e: e[0])
+    for (ts, side, _, _), r in events:
+        k = r["new_key"]
+        if side == 0:
+            row = rows.setdefault(k, {"id": k, "user_locations": []})
+            for f in USER_FIELDS[1:]:
+                row[f] = r["fields"][f]
+            row["id"] = k
+            row["updated_at"] = ts
+        elif k in rows:
+            row = rows[k]
+            lst = list(row["user_locations"] or [])
+            loc = tuple(r["fields"][f] for f in LOCATION_FIELDS)
+            for i, e in enumerate(lst):
+                if e is not None and e[0] == loc[0]:
+                    del lst[i]
+                    break
+            lst.append(loc)
+            row["user_locations"] = lst
+            row["updated_at"] = ts
+    return {
+        k: (k, v.get("first_name"), v.get("last_name"), v.get("user_address"), v["user_locations"], v["updated_at"])
+        for k, v in rows.items()
+    }

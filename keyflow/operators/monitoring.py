@@ -111,3 +111,25 @@ def stage_counts(
     return unpivot(u).unionByName(unpivot(loc)).unionByName(unpivot(m)).select(
         "stage", F.col("records").cast("long").alias("records")
     )
+
+
+# Late records stated in plain SQL over the two raw topic tables
+# (DuckDB dialect), used to check the chunked window plan above.
+LATE_RECORDS_SQL = """
+WITH records AS (
+    SELECT DISTINCT topic, "partition", "offset", "timestamp"
+    FROM (SELECT topic, "partition", "offset", "timestamp" FROM user_records
+          UNION ALL
+          SELECT topic, "partition", "offset", "timestamp" FROM location_records)
+),
+scanned AS (
+    SELECT *, max("timestamp") OVER (
+        PARTITION BY topic, "partition" ORDER BY "offset"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+    FROM records
+)
+SELECT topic, "partition", "offset", "timestamp", max_before,
+       epoch_ms(max_before) - epoch_ms("timestamp") AS lag_ms
+FROM scanned
+WHERE "timestamp" < max_before - INTERVAL 3 MINUTE
+"""

@@ -161,3 +161,13 @@ def write_folder(records: DataFrame, folder: str, *, mode: str = "append") -> No
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Records previously written with :func:`write_folder`."""
     return spark.read.parquet(folder)
+
+
+# One row per topic record across the four landed dumps, in plain SQL
+# (DuckDB dialect); copies are identical, so any one may be kept.
+DEDUPED_ENVELOPES_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset")
+       key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM (SELECT * FROM user_records UNION ALL SELECT * FROM location_records
+      UNION ALL SELECT * FROM profile_records UNION ALL SELECT * FROM location_lists)
+"""

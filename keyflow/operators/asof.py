@@ -50,7 +50,7 @@ def tag_union(users: DataFrame, locations: DataFrame, *, key: str = "key") -> Da
     return u.unionByName(loc)
 
 
-def _slice_carry(rows: DataFrame, hot: DataFrame) -> DataFrame:
+def _slice_carry(rows: DataFrame, hot: DataFrame, route: str) -> DataFrame:
     """For each slice of each hot key: the last user of all earlier slices.
 
     Also whether the key has any user at all. Size: one row per hot slice.
@@ -58,59 +58,74 @@ def _slice_carry(rows: DataFrame, hot: DataFrame) -> DataFrame:
     order = F.struct("timestamp", "side", "partition", "offset")
     last_in_slice = (
         rows.where(F.col(HOT) & (F.col("side") == USER_SIDE))
-        .groupBy("key", SLICE)
+        .groupBy(F.col(route).alias("key"), SLICE)
         .agg(F.max_by("user", order).alias("_last"))
     )
     grid = all_slices(hot.select("key", "pieces")).join(last_in_slice, ["key", SLICE], "left")
     before = Window.partitionBy("key").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("key")
     return grid.select(
-        "key",
+        F.col("key").alias(route),
         SLICE,
         F.last("_last", ignorenulls=True).over(before).alias("_carry"),
         F.max(F.col("_last").isNotNull()).over(whole).alias("_hot_has_user"),
     )
 
 
-def as_of_matches(
-    users: DataFrame,
-    locations: DataFrame,
+def replay_users(
+    rows: DataFrame,
     *,
-    key: str = "key",
+    route: str = "key",
     hot: DataFrame | None = None,
     with_user_presence: bool = False,
 ) -> DataFrame:
-    """Every distinct location record with ``_user``, its matched user struct or NULL.
+    """Replay records of both sides in order and attach the current user.
 
-    With ``with_user_presence`` also ``_key_has_user``: whether any user
-    record of the key exists anywhere in the order.
+    ``rows`` holds ``route`` (the partitioning key: the user key for good
+    records), ``timestamp, side, partition, offset`` and ``user`` (a struct
+    for good user records, else NULL), plus any other columns, which are
+    kept. Returns every distinct record once (copies dropped) with ``_user``,
+    the latest user at or before it, and optionally ``_key_has_user``.
     """
-    rows = add_slices(tag_union(users, locations, key=key), hot)
+    rows = add_slices(rows, hot, key=route)
     if hot is not None:
-        carry = _slice_carry(rows, hot)
-        rows = rows.join(carry, ["key", SLICE], "left")
+        rows = rows.join(_slice_carry(rows, hot, route), [route, SLICE], "left")
     else:
         rows = rows.withColumn("_carry", F.lit(None).cast(USER)).withColumn(
             "_hot_has_user", F.lit(None).cast("boolean")
         )
-    w = Window.partitionBy("key", SLICE).orderBy("timestamp", "side", "partition", "offset")
+    w = Window.partitionBy(route, SLICE).orderBy("timestamp", "side", "partition", "offset")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ident = F.struct("side", "partition", "offset")
-    cols = [
-        F.lag(ident).over(w).alias("_prev"),
-        F.coalesce(F.last("user", ignorenulls=True).over(running), F.col("_carry")).alias("_user"),
-    ]
+    rows = rows.withColumn("_prev", F.lag(ident).over(w)).withColumn(
+        "_user", F.coalesce(F.last("user", ignorenulls=True).over(running), F.col("_carry"))
+    )
     if with_user_presence:
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        any_user = F.max((F.col("side") == USER_SIDE)).over(whole)
-        cols.append(
-            F.when(F.col(HOT), F.col("_hot_has_user")).otherwise(any_user).alias("_key_has_user")
+        any_user = F.max(F.col("user").isNotNull()).over(whole)
+        rows = rows.withColumn(
+            "_key_has_user", F.when(F.col(HOT), F.col("_hot_has_user")).otherwise(any_user)
         )
-    scanned = rows.select("key", "timestamp", "side", "partition", "offset", "loc", HOT, *cols)
-    return scanned.where(
-        (F.col("side") == LOCATION_SIDE)
-        & (F.col("_prev").isNull() | (F.col("_prev") != ident))
-    )
+    distinct = rows.where(F.col("_prev").isNull() | (F.col("_prev") != ident))
+    return distinct.drop("_prev", "_carry", "_hot_has_user", SLICE, HOT)
+
+
+def as_of_matches(
+    users: DataFrame,
+    locations: DataFrame,
+    *,
+    key: str = "key",
+    hot: DataFrame | None = None,
+    with_user_presence: bool = False,
+) -> DataFrame:
+    """Every distinct location record with ``_user``, its matched user struct or NULL.
+
+    With ``with_user_presence`` also ``_key_has_user``: whether any user
+    record of the key exists anywhere in the order.
+    """
+    rows = tag_union(users, locations, key=key)
+    replayed = replay_users(rows, hot=hot, with_user_presence=with_user_presence)
+    return replayed.where(F.col("side") == LOCATION_SIDE)
 
 
 def point_in_time_join(

@@ -12,7 +12,7 @@ concatenated and published as ``(key, value)`` records, with the same audit.
 
 Layout of a run folder::
 
-    staged/users, staged/locations   every record once, classified (partitioned by status)
+    staged                           every record once, classified and matched (by status)
     quarantine                       bad records: topic, partition, offset, key, value, reason
     counts                           stage, records
     users-data | output              published records
@@ -30,13 +30,18 @@ from pyspark.sql import functions as F
 from keyflow.functions.encode import json_text
 from keyflow.functions.records import TOMBSTONE
 from keyflow.functions.text import utf8_text
-from keyflow.operators.asof import as_of_matches, point_in_time_join
-from keyflow.operators.decode import META, classify_locations, classify_users
+from keyflow.operators.asof import LOCATION_SIDE, USER_SIDE, replay_users
+from keyflow.operators.decode import (
+    META,
+    classify_locations,
+    classify_users,
+    decode_locations,
+    decode_users,
+)
 from keyflow.operators.interval import DEFAULT_WINDOW, concat_payloads, interval_pairs
-from keyflow.operators.monitoring import stage_counts
 from keyflow.operators.skew import DEFAULT_ROWS_PER_SPLIT, heavy_keys
-from keyflow.schemas import LOCATION_FIELDS, PROFILES_TOPIC, USER_FIELDS
-from keyflow.sources.topics import dedupe, to_records, write_folder
+from keyflow.schemas import LOCATION, LOCATION_FIELDS, PROFILES_TOPIC, USER, USER_FIELDS
+from keyflow.sources.topics import dedupe, sample_files, to_records, write_folder
 
 GOOD, BAD, TOMB = "good", "bad", "tombstone"
 
@@ -143,11 +148,56 @@ class RunFolders:
 def detect_hot_keys(
     users: DataFrame, locations: DataFrame, *, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT
 ) -> DataFrame:
-    """Hot user keys over both inputs, materialized so every use sees the same set."""
+    """Hot user keys over both decoded inputs, materialized so every use sees the same set."""
     keyed = users.select("key", "timestamp").unionByName(locations.select("key", "timestamp"))
     return heavy_keys(keyed, rows_per_split=rows_per_split).checkpoint()
 
 
+def detect_hot_keys_in_files(
+    users_env: DataFrame,
+    locations_env: DataFrame,
+    *,
+    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    file_fraction: float = 0.02,
+) -> DataFrame:
+    """Hot user keys estimated from a sample of the topic files.
+
+    Only the sampled files are read and decoded; the result is materialized.
+    """
+    su, fu = sample_files(users_env, file_fraction)
+    sl, fl = sample_files(locations_env, file_fraction)
+    users = decode_users(su, dedupe=False).select("key", "timestamp")
+    locs = decode_locations(sl, dedupe=False).select("key", "timestamp")
+    keyed = users.unionByName(locs)
+    return heavy_keys(keyed, rows_per_split=rows_per_split, input_fraction=min(fu, fl)).checkpoint()
+
+
+def classify_topics(users_env: DataFrame, locations_env: DataFrame) -> DataFrame:
+    """Both topics classified and decoded, one tagged row per record (copies kept).
+
+    ``user`` / ``loc`` hold the decoded payload of good records, else NULL.
+    ``route`` is the user key for good records and the record id otherwise,
+    so that copies of any record meet in one task.
+    """
+
+    def shape(c: DataFrame, side: int) -> DataFrame:
+        good = F.col("reason").isNull()
+        user = F.struct(*USER_FIELDS) if side == USER_SIDE else None
+        loc = F.struct(*LOCATION_FIELDS) if side == LOCATION_SIDE else None
+        return c.select(
+            "topic", "partition", "offset", "timestamp", F.lit(side).alias("side"),
+            "old_key", "value_text", "reason", "key",
+            (F.when(good, user) if user is not None else F.lit(None).cast(USER)).alias("user"),
+            (F.when(good, loc) if loc is not None else F.lit(None).cast(LOCATION)).alias("loc"),
+        )
+
+    rows = shape(classify_users(users_env), USER_SIDE).unionByName(
+        shape(classify_locations(locations_env), LOCATION_SIDE)
+    )
+    record_id = F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
+    return rows.withColumn("route", F.when(F.col("reason").isNull(), F.col("key")).otherwise(record_id))
+
+
 def run_enrich_locations(
     spark: SparkSession,
     users_env: DataFrame,
@@ -155,29 +205,78 @@ def run_enrich_locations(
     folder: str,
     *,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    hot: DataFrame | None = None,
 ) -> RunFolders:
-    """Run the live job in batch over two envelope DataFrames into ``folder``."""
+    """Run the live job in batch over two envelope DataFrames into ``folder``.
+
+    One exchange does all keyed work: records are routed by user key (hot
+    keys cut into time slices), and inside each sorted partition redelivered
+    copies are dropped and each location meets the current user. The result
+    (every record once, with its status and match) is written once; the
+    quarantine, counts, published records and audit are cheap projections of
+    it.
+    """
     out = RunFolders(folder)
-    su = stage_classified(spark, classify_users(dedupe(users_env)), out.staged_users)
-    sl = stage_classified(spark, classify_locations(dedupe(locations_env)), out.staged_locations)
-    quarantine_rows(su).unionByName(quarantine_rows(sl)).write.parquet(out.quarantine)
-
-    users, locs = good_users(su), good_locations(sl)
-    hot = detect_hot_keys(users, locs, rows_per_split=rows_per_split)
-    matches = as_of_matches(users, locs, hot=hot)
-    stage_counts(su, sl, matches).write.parquet(out.counts)
+    if hot is None:
+        hot = detect_hot_keys_in_files(users_env, locations_env, rows_per_split=rows_per_split)
+    replayed = replay_users(classify_topics(users_env, locations_env), route="route", hot=hot)
+    replayed.withColumn("status", status_of()).drop("route").write.partitionBy("status").parquet(
+        out.path("staged")
+    )
+    staged = spark.read.parquet(out.path("staged"))
 
-    records = users_data_records(point_in_time_join(users, locs, hot=hot))
-    write_folder(to_records(records, PROFILES_TOPIC), out.users_data)
+    quarantine_rows(staged).write.parquet(out.quarantine)
+    side_of = F.when(F.col("side") == USER_SIDE, F.lit("users")).otherwise(F.lit("locations"))
+    counts = staged.groupBy(side_of.alias("s"), "status").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if((F.col("side") == LOCATION_SIDE) & F.col("_user").isNotNull()).alias("j"),
+    )
+    stage_table(counts).write.parquet(out.counts)
+
+    joined = staged.where(
+        (F.col("status") == F.lit(GOOD)) & (F.col("side") == LOCATION_SIDE) & F.col("_user").isNotNull()
+    ).select(
+        "partition", "offset", "timestamp", "key",
+        *[F.col(f"_user.{f}").alias(f) for f in USER_FIELDS],
+        F.col("loc.id").alias("location_id"), "loc.lat", "loc.lng", "loc.user_id",
+    )
+    write_folder(to_records(users_data_records(joined), PROFILES_TOPIC), out.users_data)
 
     published = spark.read.parquet(out.users_data).select(
         F.lit("joined").alias("stage"), utf8_text("key").alias("key"), utf8_text("value").alias("value")
     )
-    audit = raw_audit(su, "users_in").unionByName(raw_audit(sl, "locations_in")).unionByName(published)
-    audit.write.partitionBy("stage").parquet(out.audit)
+    raw = staged.select(
+        F.when(F.col("side") == USER_SIDE, F.lit("users_in")).otherwise(F.lit("locations_in")).alias("stage"),
+        F.col("old_key").alias("key"),
+        F.col("value_text").alias("value"),
+    )
+    raw.unionByName(published).write.partitionBy("stage").parquet(out.audit)
     return out
 
 
+def stage_table(counts: DataFrame) -> DataFrame:
+    """The nine monitoring rows from per-topic, per-status counts."""
+    def total(side: str, status: str | None = None):
+        cond = F.col("s") == F.lit(side)
+        if status is not None:
+            cond = cond & (F.col("status") == F.lit(status))
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+    joined = F.coalesce(F.sum("j"), F.lit(0)).cast("long")
+    wide = counts.agg(
+        total("users").alias("users_in"),
+        total("locations").alias("locations_in"),
+        total("locations", TOMB).alias("tombstones"),
+        total("users", BAD).alias("bad_users"),
+        total("locations", BAD).alias("bad_locations"),
+        total("users", GOOD).alias("users_good"),
+        total("locations", GOOD).alias("locations_good"),
+        joined.alias("joined"),
+        (total("locations", GOOD) - joined).alias("lost"),
+    )
+    return wide.unpivot([], wide.columns, "stage", "records")
+
+
 def run_window_join(
     spark: SparkSession,
     users_env: DataFrame,

@@ -8,6 +8,7 @@ operator works on either.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +111,21 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     return df.repartition(target)
 
 
+def sample_files(df: DataFrame, fraction: float, *, min_files: int = 1) -> tuple[DataFrame, float]:
+    """Read about ``fraction`` of a file-based DataFrame's files.
+
+    Returns the sample and the fraction of files it really holds. Sampling
+    whole files reads only what it keeps, unlike a row sample over a scan.
+    """
+    files = sorted(df.inputFiles())
+    wanted = max(min_files, math.ceil(len(files) * fraction))
+    if not files or wanted >= len(files):
+        return df, 1.0
+    step = len(files) / wanted
+    chosen = [files[int(i * step)] for i in range(wanted)]
+    return df.sparkSession.read.schema(df.schema).parquet(*chosen), wanted / len(files)
+
+
 def dedupe(env: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 

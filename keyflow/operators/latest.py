@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.operators.skew import HOT, SLICE, add_slices, all_slices
 from keyflow.schemas import USER_FIELDS
 
 
@@ -53,6 +54,7 @@ def user_versions(
     *,
     key: str = "key",
     fields: tuple[str, ...] = USER_FIELDS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Every record as a numbered version with the span it was current.
 
@@ -61,18 +63,45 @@ def user_versions(
     last. Copies of one record (same partition and offset) count once; they
     sort next to each other, so they are dropped inside the same window
     without another shuffle.
+
+    Keys in ``hot`` (see :mod:`keyflow.operators.skew`) are numbered per time
+    slice; a small per-slice summary supplies how many versions earlier
+    slices hold and the first timestamp of the next non-empty slice.
     """
-    w = Window.partitionBy(key).orderBy("timestamp", "partition", "offset")
+    rows = add_slices(records, hot, key=key)
+    w = Window.partitionBy(key, SLICE).orderBy("timestamp", "partition", "offset")
     prev = F.lag(F.struct("partition", "offset")).over(w)
-    unique = records.withColumn("_prev", prev).where(
+    unique = rows.withColumn("_prev", prev).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.struct("partition", "offset"))
     )
-    return unique.select(
+    numbered = unique.select(
+        key, SLICE, HOT, *fields, "timestamp", "partition", "offset",
+        F.row_number().over(w).alias("_n"),
+        F.lead("timestamp").over(w).alias("_next"),
+    )
+    if hot is None:
+        numbered = numbered.withColumn("_before", F.lit(0)).withColumn(
+            "_next_slice", F.lit(None).cast("timestamp")
+        )
+    else:
+        summary = unique.where(F.col(HOT)).groupBy(key, SLICE).agg(
+            F.count(F.lit(1)).alias("_cnt"), F.min("timestamp").alias("_first")
+        )
+        grid = all_slices(hot, key="key").withColumnRenamed("key", key).join(summary, [key, SLICE], "left")
+        earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        later = Window.partitionBy(key).orderBy(SLICE).rowsBetween(1, Window.unboundedFollowing)
+        carry = grid.select(
+            key, SLICE,
+            F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"),
+            F.first("_first", ignorenulls=True).over(later).alias("_next_slice"),
+        )
+        numbered = numbered.join(carry, [key, SLICE], "left")
+    return numbered.select(
         key,
-        F.row_number().over(w).alias("version"),
+        (F.col("_n") + F.coalesce(F.col("_before"), F.lit(0))).cast("int").alias("version"),
         *fields,
         F.col("timestamp").alias("valid_from"),
-        F.lead("timestamp").over(w).alias("valid_to"),
+        F.coalesce(F.col("_next"), F.col("_next_slice")).alias("valid_to"),
         "partition",
         "offset",
     )

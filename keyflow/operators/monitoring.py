@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.records import TOMBSTONE, is_bad, is_good
 
 DEFAULT_LATENESS = timedelta(minutes=3)
 DEFAULT_OFFSETS_PER_CHUNK = 1_000_000
@@ -78,41 +77,6 @@ def key_shares(locations: DataFrame, *, key: str = "key", min_share: float = 0.0
     )
 
 
-def stage_counts(
-    users_classified: DataFrame,
-    locations_classified: DataFrame,
-    matches: DataFrame,
-) -> DataFrame:
-    """Nine monitoring rows ``stage, records`` for one run of the live job.
-
-    ``users_classified`` and ``locations_classified`` hold every record once
-    with its ``reason``; ``matches`` holds every good location once with its
-    matched user (``_user``) or NULL.
-    """
-    u = users_classified.agg(
-        F.count(F.lit(1)).alias("users_in"),
-        F.count_if(is_bad()).alias("bad_users"),
-        F.count_if(is_good()).alias("users_good"),
-    )
-    loc = locations_classified.agg(
-        F.count(F.lit(1)).alias("locations_in"),
-        F.count_if(F.col("reason") == F.lit(TOMBSTONE)).alias("tombstones"),
-        F.count_if(is_bad()).alias("bad_locations"),
-        F.count_if(is_good()).alias("locations_good"),
-    )
-    m = matches.agg(
-        F.count_if(F.col("_user").isNotNull()).alias("joined"),
-        F.count_if(F.col("_user").isNull()).alias("lost"),
-    )
-
-    def unpivot(df: DataFrame) -> DataFrame:
-        return df.unpivot([], df.columns, "stage", "records")
-
-    return unpivot(u).unionByName(unpivot(loc)).unionByName(unpivot(m)).select(
-        "stage", F.col("records").cast("long").alias("records")
-    )
-
-
 # Late records stated in plain SQL over the two raw topic tables
 # (DuckDB dialect), used to check the chunked window plan above.
 LATE_RECORDS_SQL = """

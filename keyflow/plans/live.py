@@ -41,7 +41,13 @@ from keyflow.operators.decode import (
 from keyflow.operators.interval import DEFAULT_WINDOW, concat_payloads, interval_pairs
 from keyflow.operators.skew import DEFAULT_ROWS_PER_SPLIT, heavy_keys
 from keyflow.schemas import LOCATION, LOCATION_FIELDS, PROFILES_TOPIC, USER, USER_FIELDS
-from keyflow.sources.topics import dedupe, sample_files, to_records, write_folder
+from keyflow.sources.topics import (
+    dedupe,
+    ensure_parallelism,
+    sample_files,
+    to_records,
+    write_folder,
+)
 
 GOOD, BAD, TOMB = "good", "bad", "tombstone"
 
@@ -145,31 +151,30 @@ class RunFolders:
         return self.path("audit")
 
 
-def detect_hot_keys(
-    users: DataFrame, locations: DataFrame, *, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT
-) -> DataFrame:
-    """Hot user keys over both decoded inputs, materialized so every use sees the same set."""
-    keyed = users.select("key", "timestamp").unionByName(locations.select("key", "timestamp"))
-    return heavy_keys(keyed, rows_per_split=rows_per_split).checkpoint()
-
-
 def detect_hot_keys_in_files(
     users_env: DataFrame,
-    locations_env: DataFrame,
+    locations_env: DataFrame | None = None,
     *,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     file_fraction: float = 0.02,
 ) -> DataFrame:
     """Hot user keys estimated from a sample of the topic files.
 
-    Only the sampled files are read and decoded; the result is materialized.
+    Only the sampled files are read, and only a Bernoulli sample of their
+    raw records is decoded: enough that a key at the threshold shows up
+    about two thousand times. The result is materialized.
     """
     su, fu = sample_files(users_env, file_fraction)
-    sl, fl = sample_files(locations_env, file_fraction)
-    users = decode_users(su, dedupe=False).select("key", "timestamp")
-    locs = decode_locations(sl, dedupe=False).select("key", "timestamp")
-    keyed = users.unionByName(locs)
-    return heavy_keys(keyed, rows_per_split=rows_per_split, input_fraction=min(fu, fl)).checkpoint()
+    sl, fl = sample_files(locations_env, file_fraction) if locations_env is not None else (None, 1.0)
+    files = min(fu, fl)
+    rows = min(1.0, 2000.0 / max(rows_per_split * files, 1.0))
+    if rows < 1.0:
+        su = su.sample(fraction=rows, seed=29)
+        sl = sl.sample(fraction=rows, seed=31) if sl is not None else None
+    keyed = decode_users(su, dedupe=False).select("key", "timestamp")
+    if sl is not None:
+        keyed = keyed.unionByName(decode_locations(sl, dedupe=False).select("key", "timestamp"))
+    return heavy_keys(keyed, rows_per_split=rows_per_split, input_fraction=files * rows).checkpoint()
 
 
 def classify_topics(users_env: DataFrame, locations_env: DataFrame) -> DataFrame:
@@ -191,8 +196,8 @@ def classify_topics(users_env: DataFrame, locations_env: DataFrame) -> DataFrame
             (F.when(good, loc) if loc is not None else F.lit(None).cast(LOCATION)).alias("loc"),
         )
 
-    rows = shape(classify_users(users_env), USER_SIDE).unionByName(
-        shape(classify_locations(locations_env), LOCATION_SIDE)
+    rows = shape(classify_users(ensure_parallelism(users_env)), USER_SIDE).unionByName(
+        shape(classify_locations(ensure_parallelism(locations_env)), LOCATION_SIDE)
     )
     record_id = F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
     return rows.withColumn("route", F.when(F.col("reason").isNull(), F.col("key")).otherwise(record_id))

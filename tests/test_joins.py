@@ -127,3 +127,14 @@ def test_late_records_chunked_gives_same_rows(spark, sf001):
 
     env = read_table(spark, sf001, "user_records").unionByName(read_table(spark, sf001, "location_records"))
     assert rows(late_records(env, offsets_per_chunk=7)) == rows(late_records(env))
+
+
+def test_user_versions_sliced_gives_same_rows(spark, sf001):
+    users = decode_users(read_table(spark, sf001, "user_records"), dedupe=False)
+    hot = heavy_keys(users.select("key", "timestamp"), rows_per_split=3).checkpoint()
+    assert hot.agg({"pieces": "max"}).first()[0] > 2
+    from conftest import sorted_rows
+
+    assert sorted_rows(latest.user_versions(users, hot=hot).collect()) == sorted_rows(
+        latest.user_versions(users).collect()
+    )

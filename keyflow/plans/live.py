@@ -118,14 +118,6 @@ class RunFolders:
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
-    @property
-    def staged_users(self) -> str:
-        return self.path("staged", "users")
-
-    @property
-    def staged_locations(self) -> str:
-        return self.path("staged", "locations")
-
     @property
     def quarantine(self) -> str:
         return self.path("quarantine")

@@ -77,9 +77,9 @@ def variant_kind(v: Column) -> Column:
 
 
 def is_nested(v: Column) -> Column:
-    """True when a VARIANT holds an object or an array."""
+    """True when a VARIANT holds an object or an array; False for SQL NULL."""
     kind = variant_kind(v)
-    return kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
 
 
 def scalar_text(v: Column) -> Column:

@@ -16,6 +16,11 @@ entries beyond the first ``m`` survive in place, and the last
 surviving stored entry. Stored lists rarely repeat an id, so the common case
 (``k <= 1``, keep the last visit) is a ``max_by`` aggregation; only pairs
 whose stored list repeats the id rank their visits with a window.
+
+Three intermediate tables feed several branches of the plan (the per-user
+summary, the merged visits and the surviving visits); each is written once
+under the shared checkpoint folder and read back, so that it is computed
+once and the lineage stays short. The function runs those jobs when called.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.schemas import LOCATION_FIELDS, LOCATION_LIST, USER_FIELDS
+from keyflow.session import materialize
 
 def _order(side: int):
     return F.struct(F.col("timestamp"), F.lit(side).alias("side"), F.col("partition"), F.col("offset"))
@@ -38,9 +44,12 @@ def merge_profiles(store: DataFrame, users: DataFrame, locations: DataFrame) ->
     """
     # Last user record and first user order per key.
     user_rec = F.struct(*[F.col(f) for f in USER_FIELDS], F.col("timestamp").alias("ts"))
-    per_user = users.groupBy("key").agg(
-        F.max_by(user_rec, _order(0)).alias("_u"),
-        F.min(_order(0)).alias("_first"),
+    per_user = materialize(
+        users.groupBy("key").agg(
+            F.max_by(user_rec, _order(0)).alias("_u"),
+            F.min(_order(0)).alias("_first"),
+        ),
+        "merge-users",
     )
     stored_ids = store.select(F.col("id").alias("key"), F.lit(True).alias("_stored"))
 
@@ -70,8 +79,11 @@ def merge_profiles(store: DataFrame, users: DataFrame, locations: DataFrame) ->
         .agg(F.count(F.lit(1)).alias("k"))
     )
 
-    tagged = visits.join(k_per_place, ["key", "place"], "left").withColumn(
-        "k", F.coalesce(F.col("k"), F.lit(0))
+    tagged = materialize(
+        visits.join(k_per_place, ["key", "place"], "left").withColumn(
+            "k", F.coalesce(F.col("k"), F.lit(0))
+        ),
+        "merge-visits",
     )
     # Common case: keep only the last visit of each place.
     simple = (
@@ -93,7 +105,7 @@ def merge_profiles(store: DataFrame, users: DataFrame, locations: DataFrame) ->
         .where(F.col("rn") <= F.col("k"))
         .select("key", "place", "m", "ord", "loc")
     )
-    kept_visits = simple.unionByName(multi)
+    kept_visits = materialize(simple.unionByName(multi), "merge-kept-visits")
     removed = kept_visits.select("key", "place", "m").distinct()
 
     surviving_stored = (

@@ -7,6 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.session import materialize
+
 
 DEFAULT_LATENESS = timedelta(minutes=3)
 DEFAULT_OFFSETS_PER_CHUNK = 1_000_000
@@ -66,9 +68,9 @@ def key_shares(locations: DataFrame, *, key: str = "key", min_share: float = 0.0
     """Keys holding at least ``min_share`` of all rows, with their exact share.
 
     Counts are aggregated per key with map-side combining; the per-key table
-    is checkpointed so that the total and the report read it once.
+    is written once so that the total and the report both read it.
     """
-    counts = locations.groupBy(key).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    counts = materialize(locations.groupBy(key).agg(F.count(F.lit(1)).alias("n")), "key-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return counts.where(F.lit(False)).select(key, F.lit(0.0).alias("share"))

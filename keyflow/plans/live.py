@@ -41,6 +41,7 @@ from keyflow.operators.decode import (
 from keyflow.operators.interval import DEFAULT_WINDOW, concat_payloads, interval_pairs
 from keyflow.operators.skew import DEFAULT_ROWS_PER_SPLIT, heavy_keys
 from keyflow.schemas import LOCATION, LOCATION_FIELDS, PROFILES_TOPIC, USER, USER_FIELDS
+from keyflow.session import materialize
 from keyflow.sources.topics import (
     dedupe,
     ensure_parallelism,
@@ -166,7 +167,9 @@ def detect_hot_keys_in_files(
     keyed = decode_users(su, dedupe=False).select("key", "timestamp")
     if sl is not None:
         keyed = keyed.unionByName(decode_locations(sl, dedupe=False).select("key", "timestamp"))
-    return heavy_keys(keyed, rows_per_split=rows_per_split, input_fraction=files * rows).checkpoint()
+    return materialize(
+        heavy_keys(keyed, rows_per_split=rows_per_split, input_fraction=files * rows), "hot-keys"
+    )
 
 
 def classify_topics(users_env: DataFrame, locations_env: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -110,3 +110,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    it is computed exactly once, and later stages (and retries after a lost
+    executor) start from the written files instead of the full lineage.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'tables')}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

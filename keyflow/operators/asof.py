@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.skew import HOT, SLICE, add_slices, all_slices
+from keyflow.operators.skew import HOT, SLICE, add_slices, all_slices, effective
 from keyflow.schemas import LOCATION, LOCATION_FIELDS, USER, USER_FIELDS
 
 USER_SIDE = 0
@@ -87,6 +87,7 @@ def replay_users(
     kept. Returns every distinct record once (copies dropped) with ``_user``,
     the latest user at or before it, and optionally ``_key_has_user``.
     """
+    hot = effective(hot)
     rows = add_slices(rows, hot, key=route)
     if hot is not None:
         rows = rows.join(_slice_carry(rows, hot, route), [route, SLICE], "left")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.skew import HOT, SLICE, add_slices, all_slices
+from keyflow.operators.skew import HOT, SLICE, add_slices, all_slices, effective
 from keyflow.schemas import USER_FIELDS
 
 
@@ -68,6 +68,7 @@ def user_versions(
     slice; a small per-slice summary supplies how many versions earlier
     slices hold and the first timestamp of the next non-empty slice.
     """
+    hot = effective(hot)
     rows = add_slices(records, hot, key=key)
     w = Window.partitionBy(key, SLICE).orderBy("timestamp", "partition", "offset")
     prev = F.lag(F.struct("partition", "offset")).over(w)

@@ -1,9 +1,12 @@
-"""The stored profile table: batch upserts and versions written by streams.
+"""The stored profile table: batch upserts and a log-structured streaming table.
 
-The table is kept as numbered versions ``<table>/version=N``. A merge reads
-version N and writes version N + 1 whole, then moves the ``head`` pointer,
-so readers always see a complete version and a merge repeated after a
-failure rewrites the same version from the same input.
+A batch upsert reads version N of the table and writes version N + 1 whole
+(``<table>/version=N``), then moves the ``head`` pointer, so readers always
+see a complete version and a repeated upsert rewrites the same version.
+
+The streaming form keeps a base plus one delta per micro-batch that holds
+only the profiles the batch touched, and folds deltas into a new base every
+so many batches (see :func:`start_merge_stream`).
 """
 
 from __future__ import annotations
@@ -90,23 +93,89 @@ def merge_batch(
     return read_version(spark, table, v)
 
 
-def start_merge_stream(env_stream: DataFrame, store: DataFrame, folder: str, *, available_now: bool = True):
+def _ids_log(spark: SparkSession, folder: str) -> list[int]:
+    try:
+        return sorted(int(r["batch_id"]) for r in spark.read.parquet(f"{folder}/compactions").collect())
+    except AnalysisException:
+        return []
+
+
+def _view_before(spark: SparkSession, folder: str, batch_id: int | None) -> DataFrame:
+    """The profile table as it stood before micro-batch ``batch_id`` (None: now).
+
+    The newest base compacted before that batch, plus the deltas written
+    after it, with each id's newest row winning.
+    """
+    done = [b for b in _ids_log(spark, folder) if batch_id is None or b < batch_id]
+    base_id = done[-1] if done else -1
+    base = spark.read.parquet(f"{folder}/bases/batch_id={base_id}").withColumn("_v", F.lit(base_id))
+    try:
+        deltas = spark.read.parquet(f"{folder}/deltas").where(F.col("batch_id") > base_id)
+        if batch_id is not None:
+            deltas = deltas.where(F.col("batch_id") < batch_id)
+        rows = base.unionByName(deltas.withColumnRenamed("batch_id", "_v").select(*PROFILE_COLUMNS, "_v"))
+    except AnalysisException:
+        rows = base
+    rec = F.struct(*[F.col(c) for c in PROFILE_COLUMNS[1:]])
+    return rows.groupBy("id").agg(F.max_by(rec, F.col("_v")).alias("_r")).select(
+        "id", *[F.col(f"_r.{c}").alias(c) for c in PROFILE_COLUMNS[1:]]
+    )
+
+
+def current_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile table kept by :func:`start_merge_stream` under ``folder``."""
+    return _view_before(spark, folder, None)
+
+
+def start_merge_stream(
+    env_stream: DataFrame,
+    store: DataFrame,
+    folder: str,
+    *,
+    available_now: bool = True,
+    compact_every: int = 20,
+):
     """Merge each micro-batch of a combined topic stream into the table once.
 
-    The stream owns the table under ``folder``: version 0 is the stored
-    table, and batch ``N`` always reads version ``N`` and writes version
-    ``N + 1``, so a batch replayed after a restart produces the same version
-    again.
+    The table under ``folder`` is log-structured: a base (the stored table
+    at first) and one delta per micro-batch holding only the profiles that
+    batch touched. A profile's merge depends only on its own row and its own
+    records, so batch ``N`` reads the current rows of the ids it touches
+    (a semi-join the optimizer pushes below the newest-row aggregation),
+    merges, and overwrites ``deltas/batch_id=N``; a replay after a restart
+    rewrites the same delta. Every ``compact_every`` batches the deltas are
+    folded into a new base.
     """
     spark = env_stream.sparkSession
-    table = f"{folder}/profile_store"
-    start_table(spark, store, table)
+    if not _ids_log(spark, folder):
+        try:
+            spark.read.parquet(f"{folder}/bases/batch_id=-1")
+        except AnalysisException:
+            store.select(*PROFILE_COLUMNS).write.parquet(f"{folder}/bases/batch_id=-1")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch, table, f"{folder}/quarantine", batch_id)
+        cu, cl = classify_both(batch)
+        cu, cl = cu.withColumn("status", status_of()), cl.withColumn("status", status_of())
+        quarantine_rows(cu).unionByName(quarantine_rows(cl)).write.mode("overwrite").parquet(
+            f"{folder}/quarantine/batch_id={batch_id}"
+        )
+        users = cu.where(F.col("reason").isNull()).select(*META, "key", *USER_FIELDS)
+        locs = cl.where(F.col("reason").isNull()).select(*META, "key", *LOCATION_FIELDS)
+        touched = users.select("key").unionByName(locs.select("key")).distinct()
+        current = _view_before(spark, folder, batch_id).join(
+            touched.withColumnRenamed("key", "id"), "id", "left_semi"
+        )
+        merge_profiles(current, users, locs).select(*PROFILE_COLUMNS).write.mode("overwrite").parquet(
+            f"{folder}/deltas/batch_id={batch_id}"
+        )
+        if (batch_id + 1) % compact_every == 0 and batch_id not in _ids_log(spark, folder):
+            _view_before(spark, folder, batch_id + 1).write.mode("overwrite").parquet(
+                f"{folder}/bases/batch_id={batch_id}"
+            )
+            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
+                f"{folder}/compactions/batch_id={batch_id}"
+            )
 
     w = env_stream.writeStream.option("checkpointLocation", f"{folder}/checkpoints/merge")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.foreachBatch(each_batch).start()
-
-

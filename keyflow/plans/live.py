@@ -91,12 +91,6 @@ def good_locations(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("status") == F.lit(GOOD)).select(*META, "key", *LOCATION_FIELDS)
 
 
-def raw_audit(staged: DataFrame, stage: str) -> DataFrame:
-    return staged.select(
-        F.lit(stage).alias("stage"), F.col("old_key").alias("key"), F.col("value_text").alias("value")
-    )
-
-
 def users_data_records(joined: DataFrame) -> DataFrame:
     """Point-in-time join rows as ``users-data`` records: key, JSON value, timestamp.
 

@@ -115,3 +115,11 @@ def test_copies_count_once(spark):
     env = envelopes(spark, [("k", '{"id":1}')])
     doubled = env.unionByName(env)
     assert dec.decode_users(doubled).count() == 1
+
+
+def test_read_dump_applies_the_envelope_schema(spark, sf001):
+    from keyflow.sources.topics import read_dump
+
+    env = read_dump(spark, f"{sf001}/user_records.parquet")
+    assert env.schema == ENVELOPE
+    assert env.count() == spark.read.parquet(f"{sf001}/user_records.parquet").count()

@@ -96,6 +96,7 @@ def test_user_cases(spark):
 
 
 def test_invalid_utf8_is_replaced(spark):
+    # A made-up payload with a deliberately invalid byte.
     env = spark.createDataFrame(
         [(b"k", b'{"id":1,"first_name":"\xffZe"}', "users", 0, 0, None, 0)], ENVELOPE
     )

@@ -333,3 +333,17 @@ def merge_profiles(folder: str):
         k: (k, v.get("first_name"), v.get("last_name"), v.get("user_address"), v["user_locations"], v["updated_at"])
         for k, v in rows.items()
     }
+
+
+def user_versions(folder: str):
+    by_key = defaultdict(list)
+    for u in good(users(folder)):
+        by_key[u["new_key"]].append(u)
+    out = []
+    for k, rs in by_key.items():
+        rs.sort(key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+        for i, r in enumerate(rs):
+            nxt = rs[i + 1]["timestamp"] if i + 1 < len(rs) else None
+            out.append((k, i + 1, *[r["fields"][f] for f in USER_FIELDS], r["timestamp"], nxt,
+                        r["partition"], r["offset"]))
+    return out

@@ -138,3 +138,11 @@ def test_user_versions_sliced_gives_same_rows(spark, sf001):
     assert sorted_rows(latest.user_versions(users, hot=hot).collect()) == sorted_rows(
         latest.user_versions(users).collect()
     )
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_user_versions_match_model(spark, scale):
+    from conftest import sorted_rows
+
+    folder = data_dir(scale)
+    assert sorted_rows(uq.user_versions(spark, folder).collect()) == sorted_rows(bf.user_versions(folder))

@@ -94,7 +94,8 @@ scanned AS (
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
     FROM records
 )
-SELECT topic, "partition", "offset", "timestamp", max_before,
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       timezone('UTC', max_before) AS max_before,
        epoch_ms(max_before) - epoch_ms("timestamp") AS lag_ms
 FROM scanned
 WHERE "timestamp" < max_before - INTERVAL 3 MINUTE

@@ -183,7 +183,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 # (DuckDB dialect); copies are identical, so any one may be kept.
 DEDUPED_ENVELOPES_SQL = """
 SELECT DISTINCT ON (topic, "partition", "offset")
-       key, value, topic, "partition", "offset", "timestamp", "timestampType"
+       key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType"
 FROM (SELECT * FROM user_records UNION ALL SELECT * FROM location_records
       UNION ALL SELECT * FROM profile_records UNION ALL SELECT * FROM location_lists)
 """

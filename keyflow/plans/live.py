@@ -214,7 +214,7 @@ def run_enrich_locations(
     if hot is None:
         hot = detect_hot_keys_in_files(users_env, locations_env, rows_per_split=rows_per_split)
     replayed = replay_users(classify_topics(users_env, locations_env), route="route", hot=hot)
-    replayed.withColumn("status", status_of()).drop("route").write.partitionBy("status").parquet(
+    replayed.withColumn("status", status_of()).drop("route", "user").write.partitionBy("status").parquet(
         out.path("staged")
     )
     staged = spark.read.parquet(out.path("staged"))

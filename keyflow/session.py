@@ -82,12 +82,14 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
+    """Make this package importable by Python workers of a local master.
 
     Needed before operators that run Python functions on executors (keyed
-    state with ``applyInPandasWithState``) when the package is not installed
-    on the cluster's images. The package is zipped once per application into
-    the shared folder and added with ``addPyFile``.
+    state with ``applyInPandasWithState``): local Python workers do not see
+    the driver's ``sys.path``. The package is zipped once per application
+    into the checkpoint root and added with ``addPyFile``. On a cluster,
+    install the package on the executors or pass it with ``--py-files``;
+    nothing is shipped from here.
     """
     import os
     import zipfile
@@ -95,11 +97,10 @@ def ship_package(spark: SparkSession) -> None:
     import keyflow
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if not _is_local(spark) or sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(keyflow.__file__))
-    target = run_folder(spark, "python")
-    local = target.removeprefix("file:")
+    local = run_folder(spark, "python").removeprefix("file:")
     os.makedirs(local, exist_ok=True)
     archive = os.path.join(local, "keyflow.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:

@@ -105,10 +105,13 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     in many file splits and pass through unchanged; a small input that lands
     in fewer splits than the cluster has cores is spread round-robin first.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the input as it is.
         return df
-    return df.repartition(target)
+    return df if splits >= target else df.repartition(target)
 
 
 def sample_files(df: DataFrame, fraction: float, *, min_files: int = 1) -> tuple[DataFrame, float]:

@@ -11,7 +11,9 @@ import pytest
 from conftest import data_dir
 from keyflow.operators import asof, interval, latest, merge, monitoring, places
 from keyflow.operators.decode import decode_locations, decode_users
+from keyflow.operators.asof import replay_users
 from keyflow.operators.profiles import good_profiles, load_location_lists
+from keyflow.plans.live import classify_topics
 from keyflow.sources.topics import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "BroadcastNestedLoopJoin",
@@ -46,6 +48,9 @@ def frames(spark):
         "merge_profiles": merge.merge_profiles(t["profile_store"], users, locs),
         "profiles": good_profiles(t["profile_records"]),
         "location_lists": load_location_lists(t["location_lists"]),
+        "live_job_replay": replay_users(
+            classify_topics(t["user_records"], t["location_records"]), route="route"
+        ),
     }
 
 
@@ -75,3 +80,18 @@ def test_as_of_filter_reaches_the_scan(spark):
     df = latest.users_as_of(decode_users(t["user_records"], dedupe=False), "2026-03-09 00:00:00")
     text = plan_text(df)
     assert re.search(r"PushedFilters: \[.*LessThanOrEqual\(timestamp", text), text
+
+
+def test_live_job_replay_shuffles_once_by_route(frames):
+    text = plan_text(frames["live_job_replay"])
+    keyed = re.findall(r"Arguments: hashpartitioning\((\w+)#", text)
+    assert keyed == ["route"], text
+
+
+def test_profiles_join_reuses_the_key_partitioning(spark):
+    from keyflow.plans import user_queries as uq
+
+    text = plan_text(uq.user_profiles_with_locations(spark, data_dir("sf0.001")))
+    keyed = re.findall(r"Arguments: hashpartitioning\(([\w, #]+?)\)", text)
+    # latest by key, last visit per (key, place), list per key: no exchange for the join itself.
+    assert len(keyed) == 3, keyed

@@ -144,13 +144,18 @@ def detect_hot_keys_in_files(
     *,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     file_fraction: float = 0.02,
-) -> DataFrame:
+) -> DataFrame | None:
     """Hot user keys estimated from a sample of the topic files.
 
     Only the sampled files are read, and only a Bernoulli sample of their
     raw records is decoded: enough that a key at the threshold shows up
-    about two thousand times. The result is materialized.
+    about two thousand times. The result is materialized. None when the
+    file-based inputs hold fewer rows in total than one split, since then no
+    key can be hot (counting rows of Parquet files reads only metadata).
     """
+    envs = [e for e in (users_env, locations_env) if e is not None]
+    if all(e.inputFiles() for e in envs) and sum(e.count() for e in envs) < rows_per_split:
+        return None
     su, fu = sample_files(users_env, file_fraction)
     sl, fl = sample_files(locations_env, file_fraction) if locations_env is not None else (None, 1.0)
     files = min(fu, fl)

@@ -52,3 +52,17 @@ def upsert_location(stored: Column, loc: Column) -> Column:
     first = F.array_min(hits)
     kept = F.filter(base, lambda e, i: first.isNull() | (i != first))
     return F.when(loc.isNull(), stored).otherwise(F.concat(kept, F.array(loc)))
+
+
+def place_visit_counts(locations: DataFrame, *, key: str = "key") -> DataFrame:
+    """Per user key and place id: visits, first and last visit time.
+
+    Sizes the per-place groups that list building and profile merges
+    aggregate over; one partial aggregation, so hot users are combined on
+    the map side. All NULL place ids count as one place.
+    """
+    return locations.groupBy(key, "id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.min("timestamp").alias("first_visit"),
+        F.max("timestamp").alias("last_visit"),
+    ).select(F.col(key).alias("user_id"), F.col("id").alias("place_id"), "visits", "first_visit", "last_visit")

@@ -80,6 +80,11 @@ def collect_locations(spark: SparkSession, folder: str) -> DataFrame:
     return places.collect_locations(_locations(spark, folder, dedupe=False))
 
 
+def place_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per user and place, each location record counted once."""
+    return places.place_visit_counts(_locations(spark, folder))
+
+
 def user_profiles_with_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Latest user record per key with the accumulated list of places.
 

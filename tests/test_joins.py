@@ -146,3 +146,18 @@ def test_user_versions_match_model(spark, scale):
 
     folder = data_dir(scale)
     assert sorted_rows(uq.user_versions(spark, folder).collect()) == sorted_rows(bf.user_versions(folder))
+
+
+def test_place_visit_counts_match_model(spark, sf001):
+    from collections import Counter
+
+    visits = Counter()
+    first, last = {}, {}
+    for x in bf.good(bf.locations(sf001)):
+        k = (x["new_key"], x["fields"]["id"])
+        visits[k] += 1
+        first[k] = min(first.get(k, x["timestamp"]), x["timestamp"])
+        last[k] = max(last.get(k, x["timestamp"]), x["timestamp"])
+    got = {(r.user_id, r.place_id): (r.visits, r.first_visit, r.last_visit)
+           for r in uq.place_visit_counts(spark, sf001).collect()}
+    assert got == {k: (n, first[k], last[k]) for k, n in visits.items()}

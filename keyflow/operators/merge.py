@@ -39,8 +39,11 @@ def merge_profiles(store: DataFrame, users: DataFrame, locations: DataFrame) ->
     """The merged profile table.
 
     ``store``: ``id, first_name, last_name, user_address, user_locations,
-    updated_at``. ``users`` and ``locations``: decoded good records, each
-    once, with ``partition, offset, timestamp, key`` and their fields.
+    updated_at``. ``users`` and ``locations``: decoded good records with
+    ``partition, offset, timestamp, key`` and their fields. Redelivered
+    copies may be present: the per-user summary ignores them, visits are
+    counted by distinct position, and the rare repeated-id path drops them,
+    so no separate deduplication shuffle is needed.
     """
     # Last user record and first user order per key.
     user_rec = F.struct(*[F.col(f) for f in USER_FIELDS], F.col("timestamp").alias("ts"))
@@ -91,7 +94,7 @@ def merge_profiles(store: DataFrame, users: DataFrame, locations: DataFrame) ->
         .groupBy("key", "place")
         .agg(
             F.max_by(F.struct("ord", "loc"), F.col("ord")).alias("_last"),
-            F.count(F.lit(1)).alias("m"),
+            F.count_distinct("ord").alias("m"),
         )
         .select("key", "place", "m", F.col("_last.ord").alias("ord"), F.col("_last.loc").alias("loc"))
     )
@@ -100,6 +103,7 @@ def merge_profiles(store: DataFrame, users: DataFrame, locations: DataFrame) ->
     whole = Window.partitionBy("key", "place")
     multi = (
         tagged.where(F.col("k") >= 2)
+        .dropDuplicates(["key", "place", "ord"])
         .withColumn("rn", F.row_number().over(newest))
         .withColumn("m", F.count(F.lit(1)).over(whole))
         .where(F.col("rn") <= F.col("k"))

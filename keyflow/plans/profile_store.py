@@ -19,7 +19,6 @@ from keyflow.operators.decode import META, classify_locations, classify_users
 from keyflow.operators.merge import merge_profiles
 from keyflow.plans.live import quarantine_rows, status_of
 from keyflow.schemas import LOCATION_FIELDS, LOCATIONS_TOPIC, USER_FIELDS, USERS_TOPIC
-from keyflow.sources.topics import dedupe
 
 PROFILE_COLUMNS = ("id", *USER_FIELDS[1:], "user_locations", "updated_at")
 
@@ -50,11 +49,17 @@ def read_version(spark: SparkSession, table: str, version: int | None = None) ->
 
 
 def classify_both(env: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Classified users and locations of one combined envelope frame, each record once."""
-    once = dedupe(env)
+    """Classified users and locations of one combined envelope frame (copies kept)."""
     return (
-        classify_users(once.where(F.col("topic") == USERS_TOPIC)),
-        classify_locations(once.where(F.col("topic") == LOCATIONS_TOPIC)),
+        classify_users(env.where(F.col("topic") == USERS_TOPIC)),
+        classify_locations(env.where(F.col("topic") == LOCATIONS_TOPIC)),
+    )
+
+
+def quarantine_once(cu: DataFrame, cl: DataFrame) -> DataFrame:
+    """Bad records of both topics, each record once."""
+    return quarantine_rows(cu).unionByName(quarantine_rows(cl)).dropDuplicates(
+        ["topic", "partition", "offset"]
     )
 
 
@@ -64,9 +69,7 @@ def merge_into(
     """Merge decoded records of ``env`` into ``version=from_version``; returns the new version."""
     cu, cl = classify_both(env)
     cu, cl = cu.withColumn("status", status_of()), cl.withColumn("status", status_of())
-    quarantine_rows(cu).unionByName(quarantine_rows(cl)).write.mode("overwrite").parquet(
-        f"{quarantine}/version={from_version + 1}"
-    )
+    quarantine_once(cu, cl).write.mode("overwrite").parquet(f"{quarantine}/version={from_version + 1}")
     users = cu.where(F.col("reason").isNull()).select(*META, "key", *USER_FIELDS)
     locs = cl.where(F.col("reason").isNull()).select(*META, "key", *LOCATION_FIELDS)
     merged = merge_profiles(read_version(spark, table, from_version), users, locs)
@@ -156,9 +159,7 @@ def start_merge_stream(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         cu, cl = classify_both(batch)
         cu, cl = cu.withColumn("status", status_of()), cl.withColumn("status", status_of())
-        quarantine_rows(cu).unionByName(quarantine_rows(cl)).write.mode("overwrite").parquet(
-            f"{folder}/quarantine/batch_id={batch_id}"
-        )
+        quarantine_once(cu, cl).write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
         users = cu.where(F.col("reason").isNull()).select(*META, "key", *USER_FIELDS)
         locs = cl.where(F.col("reason").isNull()).select(*META, "key", *LOCATION_FIELDS)
         touched = users.select("key").unionByName(locs.select("key")).distinct()

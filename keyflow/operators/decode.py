@@ -14,10 +14,20 @@ from pyspark.sql import functions as F
 from keyflow.functions.records import decode_flat, is_bad, is_good
 from keyflow.functions.text import utf8_text
 from keyflow.schemas import LOCATION_FIELDS, USER_FIELDS
-from keyflow.sources.topics import dedupe as dedupe_records
 from keyflow.sources.topics import ensure_parallelism
 
 META = ("partition", "offset", "timestamp")
+RECORD_ID = ["topic", "partition", "offset"]
+
+
+def _once(rows: DataFrame, *cols) -> DataFrame:
+    """Project, then keep one row per record.
+
+    Copies of a record are byte-identical, so they classify and decode the
+    same way; deduplicating after the filter and projection shuffles only
+    the rows and columns that are kept.
+    """
+    return rows.select("topic", *cols).dropDuplicates(RECORD_ID)
 
 
 def classify_users(env: DataFrame) -> DataFrame:
@@ -32,22 +42,25 @@ def classify_locations(env: DataFrame) -> DataFrame:
 
 def decode_users(env: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Good user records: ``partition, offset, timestamp, key`` and the user fields."""
-    src = dedupe_records(env) if dedupe else ensure_parallelism(env)
-    return classify_users(src).where(is_good()).select(*META, "key", *USER_FIELDS)
+    good = classify_users(ensure_parallelism(env)).where(is_good())
+    cols = [*META, "key", *USER_FIELDS]
+    return _once(good, *cols).select(*cols) if dedupe else good.select(*cols)
 
 
 def decode_locations(env: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Good location records: ``partition, offset, timestamp, key`` and the location fields."""
-    src = dedupe_records(env) if dedupe else ensure_parallelism(env)
-    return classify_locations(src).where(is_good()).select(*META, "key", *LOCATION_FIELDS)
+    good = classify_locations(ensure_parallelism(env)).where(is_good())
+    cols = [*META, "key", *LOCATION_FIELDS]
+    return _once(good, *cols).select(*cols) if dedupe else good.select(*cols)
 
 
 def drop_tombstones(env: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Location records whose value is not NULL, key and value as text."""
-    src = dedupe_records(env) if dedupe else env
-    return src.where(F.col("value").isNotNull()).select(
-        *META, utf8_text("key").alias("key"), utf8_text("value").alias("value")
-    )
+    kept = env.where(F.col("value").isNotNull())
+    cols = [*META, utf8_text("key").alias("key"), utf8_text("value").alias("value")]
+    if not dedupe:
+        return kept.select(*cols)
+    return kept.select("topic", *cols).dropDuplicates(RECORD_ID).select(*META, "key", "value")
 
 
 def rekey_by_field(users_env: DataFrame, locations_env: DataFrame) -> DataFrame:
@@ -56,9 +69,9 @@ def rekey_by_field(users_env: DataFrame, locations_env: DataFrame) -> DataFrame:
     ``old_key`` is the producer key as text; ``key`` is the payload ``id``
     (users) or ``user_id`` (locations) as text.
     """
-    cols = ["topic", "partition", "offset", "old_key", "key"]
-    users = classify_users(dedupe_records(users_env)).where(is_good()).select(*cols)
-    locs = classify_locations(dedupe_records(locations_env)).where(is_good()).select(*cols)
+    cols = ["partition", "offset", "old_key", "key"]
+    users = _once(classify_users(ensure_parallelism(users_env)).where(is_good()), *cols)
+    locs = _once(classify_locations(ensure_parallelism(locations_env)).where(is_good()), *cols)
     return users.unionByName(locs)
 
 
@@ -67,9 +80,9 @@ def bad_records(users_env: DataFrame, locations_env: DataFrame) -> DataFrame:
 
     Columns: ``topic, partition, offset, reason, value`` (raw value as text).
     """
-    cols = ["topic", "partition", "offset", "reason", F.col("value_text").alias("value")]
-    users = classify_users(dedupe_records(users_env)).where(is_bad()).select(*cols)
-    locs = classify_locations(dedupe_records(locations_env)).where(is_bad()).select(*cols)
+    cols = ["partition", "offset", "reason", F.col("value_text").alias("value")]
+    users = _once(classify_users(ensure_parallelism(users_env)).where(is_bad()), *cols)
+    locs = _once(classify_locations(ensure_parallelism(locations_env)).where(is_bad()), *cols)
     return users.unionByName(locs)
 
 

@@ -88,14 +88,21 @@ def stream_dump(
     *,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
-    """Streaming read of envelope Parquet files landing in ``folder``."""
+    """Streaming read of envelope Parquet files landing in ``folder``.
+
+    ``spread`` redistributes each micro-batch over that many tasks before
+    decoding, for landings of few large files (a Kafka stream gets the same
+    from the connector's ``minPartitions`` option).
+    """
     reader = spark.readStream.schema(ENVELOPE).format("parquet")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    df = reader.load(folder)
+    return df.repartition(spread) if spread else df
 
 
 def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -45,7 +45,6 @@ LATEST_STATE_SCHEMA = (
     "timestamp TIMESTAMP, partition INT, offset BIGINT"
 )
 
-ORDER = ["timestamp", "side", "partition", "offset"]
 LOCATION_COLUMNS = ["location_id", "lat", "lng", "user_id"]
 
 
@@ -64,45 +63,62 @@ def tagged_records(users: DataFrame, locations: DataFrame) -> DataFrame:
     return u.unionByName(loc)
 
 
-def _combined(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+def _combined(pdfs: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, np.ndarray] | None:
+    """A key's rows of one micro-batch and the positions that replay them.
+
+    Returns the rows and the row positions in replay order, each record
+    once (copies share side, partition and offset, so they sort next to
+    each other). NumPy sorting keeps the per-key cost small.
+    """
     frames = [p for p in pdfs if len(p)]
     if not frames:
-        return pd.DataFrame()
+        return None
     pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    pdf = pdf.drop_duplicates(["side", "partition", "offset"])
-    return pdf.sort_values(ORDER, kind="stable").reset_index(drop=True)
+    ts = pdf["timestamp"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+    side = pdf["side"].to_numpy()
+    part = pdf["partition"].to_numpy()
+    off = pdf["offset"].to_numpy()
+    order = np.lexsort((off, part, side, ts))
+    if len(order) > 1:
+        s, p, o = side[order], part[order], off[order]
+        fresh = np.ones(len(order), dtype=bool)
+        fresh[1:] = (s[1:] != s[:-1]) | (p[1:] != p[:-1]) | (o[1:] != o[:-1])
+        order = order[fresh]
+    return pdf, order
 
 
 def _enrich_group(
     key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    pdf = _combined(pdfs)
-    if pdf.empty:
+    got = _combined(pdfs)
+    if got is None:
         return
-    is_user = (pdf["side"] == USER_SIDE).to_numpy()
-    # Index of the latest user row at or before each row, -1 if none yet.
-    idx = np.where(is_user, np.arange(len(pdf)), -1)
-    idx = np.maximum.accumulate(idx)
-    users = pdf.loc[:, list(USER_FIELDS)].to_numpy(dtype=object)
+    pdf, order = got
+    is_user = pdf["side"].to_numpy()[order] == USER_SIDE
+    # Position (in replay order) of the latest user at or before each row, -1 if none yet.
+    idx = np.maximum.accumulate(np.where(is_user, np.arange(len(order)), -1))
+    users = pdf[list(USER_FIELDS)].to_numpy(dtype=object)[order]
     prior = state.get if state.exists else None
-    locs = ~is_user
-    known = locs & ((idx >= 0) | (prior is not None))
+    known = ~is_user & ((idx >= 0) | (prior is not None))
     if known.any():
-        rows = pdf.loc[known]
         picked = idx[known]
-        fields = np.empty((len(rows), len(USER_FIELDS)), dtype=object)
+        fields = np.empty((len(picked), len(USER_FIELDS)), dtype=object)
         from_batch = picked >= 0
         fields[from_batch] = users[picked[from_batch]]
-        if prior is not None and (~from_batch).any():
+        if prior is not None:
             fields[~from_batch] = np.array(prior, dtype=object)
-        out = pd.DataFrame(fields, columns=list(USER_FIELDS))
-        out.insert(0, "key", key[0])
-        out.insert(0, "timestamp", rows["timestamp"].to_numpy())
-        out.insert(0, "offset", rows["offset"].to_numpy())
-        out.insert(0, "partition", rows["partition"].to_numpy())
+        rows = order[known]
+        out = {
+            "partition": pdf["partition"].to_numpy()[rows],
+            "offset": pdf["offset"].to_numpy()[rows],
+            "timestamp": pdf["timestamp"].to_numpy()[rows],
+            "key": np.full(len(rows), key[0], dtype=object),
+        }
+        for i, f in enumerate(USER_FIELDS):
+            out[f] = fields[:, i]
         for c in LOCATION_COLUMNS:
-            out[c] = rows[c].to_numpy()
-        yield out
+            out[c] = pdf[c].to_numpy()[rows]
+        yield pd.DataFrame(out)
     if is_user.any():
         state.update(tuple(users[idx[-1]]))
 
@@ -118,10 +134,11 @@ def enrich_with_state(tagged: DataFrame) -> DataFrame:
 def _latest_group(
     key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    pdf = _combined(pdfs)
-    if pdf.empty:
+    got = _combined(pdfs)
+    if got is None:
         return
-    last = pdf.iloc[-1]
+    pdf, order = got
+    last = pdf.iloc[order[-1]]
     record = tuple(last[c] for c in (*USER_FIELDS, "timestamp", "partition", "offset"))
     state.update(record)
     yield pd.DataFrame([(key[0], *record)], columns=LATEST_SCHEMA_COLUMNS)

@@ -64,35 +64,44 @@ def quarantine_once(cu: DataFrame, cl: DataFrame) -> DataFrame:
 
 
 def merge_into(
-    spark: SparkSession, env: DataFrame, table: str, quarantine: str, from_version: int
+    spark: SparkSession,
+    env: DataFrame,
+    table: str,
+    quarantine: str,
+    from_version: int,
+    base: DataFrame | None = None,
 ) -> int:
-    """Merge decoded records of ``env`` into ``version=from_version``; returns the new version."""
+    """Merge decoded records of ``env`` into ``version=from_version``; returns the new version.
+
+    ``base`` supplies that version's rows when they are not stored under
+    ``table`` (the first merge of a table kept elsewhere).
+    """
     cu, cl = classify_both(env)
     cu, cl = cu.withColumn("status", status_of()), cl.withColumn("status", status_of())
     quarantine_once(cu, cl).write.mode("overwrite").parquet(f"{quarantine}/version={from_version + 1}")
     users = cu.where(F.col("reason").isNull()).select(*META, "key", *USER_FIELDS)
     locs = cl.where(F.col("reason").isNull()).select(*META, "key", *LOCATION_FIELDS)
-    merged = merge_profiles(read_version(spark, table, from_version), users, locs)
+    current = base if base is not None else read_version(spark, table, from_version)
+    merged = merge_profiles(current, users, locs)
     write_version(spark, merged, table, from_version + 1)
     return from_version + 1
 
 
-def start_table(spark: SparkSession, store: DataFrame, table: str) -> int:
-    """Version 0 from a stored table, unless the table already has versions."""
-    current = head_version(spark, table)
-    if current is None:
-        write_version(spark, store, table, 0)
-        current = 0
-    return current
-
-
 def merge_batch(
     spark: SparkSession, store: DataFrame, users_env: DataFrame, locs_env: DataFrame, folder: str
 ) -> DataFrame:
-    """Upsert ``store`` with both topics; writes the table and quarantine under ``folder``."""
+    """Upsert ``store`` with both topics; writes the table and quarantine under ``folder``.
+
+    A new table starts from ``store`` as it is (no copy); a table that
+    already has versions under ``folder`` is merged from its head.
+    """
     table = f"{folder}/profile_store"
-    v = start_table(spark, store, table)
-    v = merge_into(spark, users_env.unionByName(locs_env), table, f"{folder}/quarantine", v)
+    head = head_version(spark, table)
+    env = users_env.unionByName(locs_env)
+    if head is None:
+        v = merge_into(spark, env, table, f"{folder}/quarantine", 0, base=store)
+    else:
+        v = merge_into(spark, env, table, f"{folder}/quarantine", head)
     return read_version(spark, table, v)
 
 

@@ -82,10 +82,13 @@ def merge_profiles(store: DataFrame, users: DataFrame, locations: DataFrame) ->
         .agg(F.count(F.lit(1)).alias("k"))
     )
 
+    # Place ids compare NULL-safely: all NULL ids are one place.
+    k_side = k_per_place.select(F.col("key").alias("_kk"), F.col("place").alias("_kp"), "k")
+    same_place = (visits["key"] == k_side["_kk"]) & visits["place"].eqNullSafe(k_side["_kp"])
     tagged = materialize(
-        visits.join(k_per_place, ["key", "place"], "left").withColumn(
-            "k", F.coalesce(F.col("k"), F.lit(0))
-        ),
+        visits.join(k_side, same_place, "left")
+        .drop("_kk", "_kp")
+        .withColumn("k", F.coalesce(F.col("k"), F.lit(0))),
         "merge-visits",
     )
     # Common case: keep only the last visit of each place.

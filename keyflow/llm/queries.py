@@ -6,14 +6,82 @@ Every function takes ``(spark, folder)``; ``folder`` holds ``documents.parquet``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import simhash
-from keyflow.llm.common import read_table
+from keyflow.llm import decontaminate, lm_scoring, quality_model, quality_rules, secrets, simhash
+from keyflow.llm.common import in_fold, read_table
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages of ten words found in every document."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    found = decontaminate.benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    items = F.array_sort(F.array_distinct(F.filter("found.matches.item_id", lambda i: i.isNotNull())))
+    return docs.select("doc_id", found.alias("found")).select(
+        "doc_id",
+        "found.n_words",
+        "found.n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def quality_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures and the verdict of the quality rules for every document."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    measured = docs.select("doc_id", quality_rules.text_measures("text").alias("m"))
+    failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
+    return measured.select(
+        "doc_id",
+        *(f"m.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        failed.alias("base_failed"),
+        (~failed & quality_rules.passes(F.col("m"))).alias("kept"),
+    )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in every document by patterns and by the character model."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    model = secrets.train(secrets.labelled_tokens(docs))
+    names = F.array(*map(F.lit, secrets.kinds()))
+
+    def listed(spans) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
+        )
+
+    found = docs.select("doc_id", secrets.secret_spans("text", model).alias("s"))
+    base = F.filter("s", lambda s: s["kind"] < len(secrets.PATTERNS))
+    number = F.transform("s", lambda s: s["kind"])
+    counts = [
+        F.size(F.array_remove(number, k)).alias(f"n_{name}") for k, (name, *_) in enumerate(secrets.PATTERNS)
+    ]
+    counts = [(F.size("s") - c).cast("long").alias(f"n_{p[0]}") for c, p in zip(counts, secrets.PATTERNS, strict=True)]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("s")).alias("spans"))
+
+
+def quality_by_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document; a quarter of the labels is held out for evaluation."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~in_fold("doc_id", 4, 2))
+    score = quality_model.quality_score(docs, quality_model.fit(docs, labels))
+    return docs.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int")
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Subword and word likelihood of every document; a seventh is held out of training."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    scored = lm_scoring.score_documents(docs, lm_scoring.load_pieces(), ~in_fold("doc_id", 7, 2))
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

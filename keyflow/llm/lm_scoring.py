@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,59 +30,97 @@ WORD_START = "▁".encode()
 BUNDLE_WORDS = 500_000
 
 
+_BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _by_length(words: list[bytes], cells: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words of equal length as byte matrices, with their positions in the list."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    for n in np.unique(sizes).tolist():
+        same = np.flatnonzero(sizes == n)
+        step = max(1, cells // (n * min(n, 48)))
+        for start in range(0, len(same), step):
+            index = same[start : start + step]
+            yield index, np.frombuffer(b"".join(words[i] for i in index), np.uint8).reshape(-1, n)
+
+
+def _prefix_hashes(rows: np.ndarray) -> np.ndarray:
+    """Rolling hashes of every prefix; those of all other parts follow by subtraction."""
+    out = np.zeros((len(rows), rows.shape[1] + 1), np.uint64)
+    for k in range(rows.shape[1]):
+        out[:, k + 1] = out[:, k] * _BASE + _BYTE_CODES[rows[:, k]]
+    return out
+
+
 class Pieces:
     """Subword pieces with natural log probabilities; single bytes cover everything else."""
 
-    def __init__(self, pieces: list[bytes], log_chances: list[float]):
+    def __init__(self, pieces: list[bytes], log_chances: list[float] | np.ndarray):
         self.pieces = pieces
-        self.log_chances = dict(zip(pieces, log_chances, strict=True))
-        self.longest: dict[bytes, int] = {}  # by the first two bytes
-        for p in pieces:
-            self.longest[p[:2]] = max(self.longest.get(p[:2], 1), len(p))
-
-    def cuts(self, word: bytes) -> list[list[tuple[int, bytes, float]]]:
-        """For each end position: start, piece and log probability of the pieces that end there."""
-        text = WORD_START + word
-        ends: list[list[tuple[int, bytes, float]]] = [[] for _ in range(len(text) + 1)]
-        get, longest, n = self.log_chances.get, self.longest.get, len(text)
-        for i in range(n):
-            for j in range(i + 1, min(n, i + longest(text[i : i + 2], 1)) + 1):
-                piece = text[i:j]
-                if (chance := get(piece)) is not None:
-                    ends[j].append((i, piece, chance))
-        return ends
+        self.log_chances = np.append(log_chances, -np.inf)  # the last entry stands for "no piece"
+        self.longest = max(map(len, pieces))
+        hashes = np.empty(len(pieces), np.uint64)
+        for index, rows in _by_length(pieces):
+            hashes[index] = _prefix_hashes(rows)[:, -1]
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.seen = np.zeros(1 << 22, bool)  # rules out most parts of words before the search
+        self.seen[hashes >> np.uint64(42)] = True
+
+    def cuts(self, rows: np.ndarray) -> np.ndarray:
+        """Number of the piece that ends after each byte with each length, -1 for none."""
+        n = rows.shape[1]
+        prefix = _prefix_hashes(rows)
+        found = np.full((len(rows), n, min(n, self.longest)), -1, np.int32)
+        power = np.ones(1, np.uint64)
+        for size in range(1, found.shape[2] + 1):
+            power = power * _BASE
+            parts = prefix[:, size:] - prefix[:, :-size] * power
+            word, end = np.nonzero(self.seen[parts >> np.uint64(42)])
+            wanted = parts[word, end]
+            place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            hit = self.hashes[place] == wanted
+            found[word[hit], end[hit] + size - 1, size - 1] = self.order[place[hit]]
+        return found
 
     @staticmethod
-    def forward(ends: list[list[tuple[int, bytes, float]]]) -> list[float]:
+    def forward(edges: np.ndarray) -> np.ndarray:
         """Log of the summed probability of all segmentations up to each position."""
-        total = [0.0]
-        for cuts in ends[1:]:
-            terms = [total[i] + chance for i, _, chance in cuts]
-            top = max(terms, default=-math.inf)
-            if len(terms) > 1 and top > -math.inf:
-                top += math.log(sum(math.exp(t - top) for t in terms))
-            total.append(top)
+        total = np.zeros((edges.shape[0], edges.shape[1] + 1))
+        for end in range(1, total.shape[1]):
+            size = min(end, edges.shape[2])
+            total[:, end] = _log_sum(total[:, end - size : end][:, ::-1] + edges[:, end - 1, :size])
         return total
 
-    def log10_chance(self, word: bytes) -> float:
-        """Log10 probability of a word over all its segmentations."""
-        return self.forward(self.cuts(word))[-1] / math.log(10)
-
-    def add_expected(self, word: bytes, times: float, counts: dict[bytes, float]) -> None:
-        """Add how often each piece is expected in ``times`` occurrences of a word."""
-        ends = self.cuts(word)
-        before = self.forward(ends)
-        after = [-math.inf] * len(ends)
-        after[-1] = 0.0
-        for j in range(len(ends) - 1, 0, -1):
-            if after[j] == -math.inf:
-                continue
-            for i, piece, chance in ends[j]:
-                through = chance + after[j]
-                share = times * math.exp(before[i] + through - before[-1])
-                counts[piece] = counts.get(piece, 0.0) + share
-                high, low = max(after[i], through), min(after[i], through)
-                after[i] = high + math.log1p(math.exp(low - high))
+    def log10_chances(self, words: list[bytes]) -> np.ndarray:
+        """Log10 probability of each word over all its segmentations."""
+        out = np.empty(len(words))
+        for index, rows in _by_length([WORD_START + w for w in words]):
+            out[index] = self.forward(self.log_chances[self.cuts(rows)])[:, -1] / math.log(10)
+        return out
+
+    def expected(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in all occurrences of some words."""
+        counts = np.zeros(len(self.pieces) + 1)
+        for index, rows in _by_length([WORD_START + w for w in words]):
+            found = self.cuts(rows)
+            edges = self.log_chances[found]
+            before, after = self.forward(edges), np.zeros((len(rows), rows.shape[1] + 1))
+            sizes = np.arange(edges.shape[2])
+            for start in range(rows.shape[1] - 1, -1, -1):
+                own = sizes[: rows.shape[1] - start]
+                after[:, start] = _log_sum(after[:, start + 1 : start + 1 + len(own)] + edges[:, start + own, own])
+            starts = np.maximum(np.arange(rows.shape[1])[:, None] - sizes, 0)
+            share = np.exp(before[:, starts] + edges + after[:, 1:, None] - before[:, -1, None, None])
+            counts += np.bincount(found.ravel() + 1, (share * times[index, None, None]).ravel(), len(counts))
+        return counts[1:]
+
+
+def _log_sum(terms: np.ndarray) -> np.ndarray:
+    """Log of the sum of exponentials along the last axis."""
+    top = terms.max(axis=1)
+    return top + np.log(np.exp(terms - top[:, None]).sum(axis=1))
 
 
 def load_pieces(path: str | None = None) -> Pieces:
@@ -121,8 +160,7 @@ def _bundles(docs: DataFrame, doc_id: str, text: str, training: Column) -> DataF
         number = TaskContext.get().partitionId() << 32
 
         def packed(ids, folds, sizes, own, vocabulary):
-            held = [np.fromiter(o, np.int32, len(o)) for o in own]
-            times = [np.fromiter(o.values(), np.int32, len(o)) for o in own]
+            held, times = zip(*own, strict=True)
             counts = np.zeros(len(vocabulary), np.int64)
             for fold, h, t in zip(folds, held, times, strict=True):
                 if fold:
@@ -135,7 +173,7 @@ def _bundles(docs: DataFrame, doc_id: str, text: str, training: Column) -> DataF
                     "doc_id": pa.array([ids], pa.list_(id_type)),
                     "training": pa.array([folds], pa.list_(pa.bool_())),
                     "n_words": pa.array([sizes], pa.list_(pa.int64())),
-                    "distinct": pa.array([[len(o) for o in own]], pa.list_(pa.int64())),
+                    "distinct": pa.array([[len(h) for h in held]], pa.list_(pa.int64())),
                     "held": pa.array([np.concatenate(held).tobytes()], pa.binary()),
                     "times": pa.array([np.concatenate(times).tobytes()], pa.binary()),
                 }
@@ -146,14 +184,12 @@ def _bundles(docs: DataFrame, doc_id: str, text: str, training: Column) -> DataF
             id_type = batch.column(0).type
             for i, fold, raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = (raw or b"").lower().split()
-                number_of: dict[int, int] = {}
-                for w in words:
-                    k = vocabulary.setdefault(w, len(vocabulary))
-                    number_of[k] = number_of.get(k, 0) + 1
+                counted = Counter(words)
+                numbers = [vocabulary.setdefault(w, len(vocabulary)) for w in counted]
                 ids.append(i)
                 folds.append(fold)
                 sizes.append(len(words))
-                own.append(number_of)
+                own.append((np.array(numbers, np.int32), np.fromiter(counted.values(), np.int32, len(counted))))
                 held += len(words)
                 if held >= BUNDLE_WORDS or len(ids) >= BUNDLE_WORDS // 10:
                     yield packed(ids, folds, sizes, own, vocabulary)
@@ -170,19 +206,18 @@ def _estimate(counts: DataFrame, prior: Pieces) -> Pieces:
     shared = counts.sparkSession.sparkContext.broadcast(prior)
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[bytes, float] = {}
+        own = shared.value
+        total = np.zeros(len(own.pieces))
         for batch in batches:
-            for word, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                shared.value.add_expected(word, times, found)
-        yield pa.RecordBatch.from_pydict(
-            {"piece": pa.array(list(found), pa.binary()), "n": pa.array(list(found.values()), pa.float64())}
-        )
+            total += own.expected(batch.column(0).to_pylist(), batch.column(1).to_numpy())
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"piece": some.astype(np.int32), "n": total[some]})
 
-    pieces = counts.where("n > 0").select("word", "n").mapInArrow(expected, "piece binary, n double")
-    seen = {bytes(p): n for p, n in pieces.groupBy("piece").agg(F.sum("n")).collect()}  # one row a piece
-    weights = [seen.get(p, 0.0) + 0.1 for p in prior.pieces]
-    total = sum(weights)
-    return Pieces(prior.pieces, [math.log(w / total) for w in weights])
+    pieces = counts.where("n > 0").select("word", "n").mapInArrow(expected, "piece int, n double")
+    weights = np.full(len(prior.pieces), 0.1)
+    for piece, n in pieces.groupBy("piece").agg(F.sum("n")).collect():  # one row a piece
+        weights[piece] += n
+    return Pieces(prior.pieces, np.log(weights / weights.sum()))
 
 
 def score_documents(
@@ -220,7 +255,7 @@ def score_documents(
     @F.arrow_udf("double")
     def chance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for words in batches:
-            yield pa.array([shared.value.log10_chance(w) for w in words.to_pylist()], pa.float64())
+            yield pa.array(shared.value.log10_chances(words.to_pylist()), pa.float64())
 
     scored = counts.select("word", "n", chance("word").alias("chance"))
     answers = places.select("bundle", "place", "word").join(scored, "word").select("bundle", "place", "n", "chance")

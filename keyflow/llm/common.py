@@ -44,3 +44,9 @@ def number_array(values) -> Column:
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     """True where the CRC-32 of the id's text leaves remainder ``fold``; NULL ids are in no fold."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def word_count(text: str | Column) -> Column:
+    """Number of words separated by ASCII white space; 0 for NULL."""
+    text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    return F.size(F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")).cast("long")

@@ -9,8 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import decontaminate, lm_scoring, quality_model, quality_rules, secrets, simhash
-from keyflow.llm.common import in_fold, read_table
+from keyflow.llm import (
+    decontaminate,
+    lm_scoring,
+    mixing,
+    personal_data,
+    quality_model,
+    quality_rules,
+    secrets,
+    simhash,
+    url_filter,
+    warc,
+)
+from keyflow.llm.common import in_fold, read_table, word_count
+from keyflow.session import materialize, run_folder
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +97,90 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document by patterns and by the tagger."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    found = docs.select("doc_id", personal_data.personal_data(docs, personal_data.fit(docs)).alias("s"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
+        )
+
+    base = F.filter("s", lambda s: s["fixed"])
+    number = F.transform(base, lambda s: s["kind"])
+    counts = [
+        (F.size(number) - F.size(F.array_remove(number, k))).cast("long").alias(f"n_{name}")
+        for k, name in enumerate(personal_data.KINDS)
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("s")).alias("spans"))
+
+
+def web_archive_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC files, read them back and assemble the captures."""
+    pages = read_table(spark, folder, "pages", "page_id", "url", "html")
+    path = f"{run_folder(spark, 'archive')}/warc"
+    warc.write_captures(pages, path)
+    captures = warc.assemble_captures(warc.read_records(spark, path)).select(
+        F.regexp_extract(F.get("metadata", F.lit(0)), "page-id: ([^\r\n]+)", 1).alias("page_id"),
+        "record_id",
+        "record_type",
+        "refers_to",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        warc.base32_sha1(F.col("payload")).alias("payload_digest"),
+    )
+    captures = materialize(captures.withColumn("page_id", F.expr("try_cast(page_id as bigint)")), "captures")
+    answers = captures.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"),
+        F.col("page_id").alias("first_id"),
+        F.struct("payload_bytes", "payload_digest").alias("stored"),
+    )
+    own = F.struct("payload_bytes", "payload_digest")
+    return (
+        captures.join(answers, "refers_to", "left")
+        .withColumn("full", F.when(F.col("record_type") == "revisit", F.col("stored")).otherwise(own))
+        .select("page_id", "full.*", "record_type", F.col("first_id").alias("refers_to"))
+    )
+
+
+UNWANTED_SITES = r"(^|[.-])(spam|casino|bets|ads|porn|pills)([.-]|$)"
+SITE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page: by its longest site rule, else by the list of unwanted hosts."""
+    pages = read_table(spark, folder, "pages", "page_id", "url")
+    host, path = url_filter.url_parts("url")
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    unwanted = parts.where(F.col("host").rlike(UNWANTED_SITES)).select(F.col("host").alias("key")).distinct()
+    marked = url_filter.mark_listed(parts, "host", unwanted)
+    rule = url_filter.matching_rule(F.col("host"), F.col("path"), list(SITE_RULES))
+    by_rule = F.create_map(*(F.lit(x) for pair in SITE_RULES.items() for x in pair))
+    return marked.withColumn("rule", rule).select(
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        F.coalesce(by_rule[F.col("rule")], F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes."""
+    docs = read_table(spark, folder, "documents", "doc_id", "source", "text")
+    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    targets = mixing.source_targets(sized, F.col("size"))
+    mixed = mixing.mix(sized, F.array("source"), F.col("size"), {s: t for s, (_, t) in targets.items()})
+    table = spark.createDataFrame([(s, n, t) for s, (n, t) in targets.items()], "s string, source_size long, target double")
+    return mixed.join(table, F.col("source").eqNullSafe(F.col("s"))).select(
+        "doc_id", "size", "source_size", "target", (F.size("copies") * F.col("size")).alias("taken")
+    )

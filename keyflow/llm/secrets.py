@@ -199,3 +199,13 @@ def masked(text: str | Column, spans: Column, mask: str = "[SECRET]") -> Column:
         lambda acc: F.concat(acc["out"], F.substring(text, acc["end"] + 1, F.char_length(text))),
     )
     return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
+def mask_secrets(docs: DataFrame, model: list[float], *, text: str = "text", length: str = "n_chars") -> DataFrame:
+    """``docs`` with the secrets in ``text`` masked; a column ``length`` is updated where the text changed."""
+    clean = docs.withColumn("_clean", let(secret_spans(text, model), lambda spans: masked(text, spans)))
+    changed = {text: F.col("_clean")}
+    if length in docs.columns:
+        same = F.col("_clean").eqNullSafe(F.col(text))
+        changed[length] = F.when(same, F.col(length)).otherwise(F.char_length("_clean").cast(dict(docs.dtypes)[length]))
+    return clean.withColumns(changed).select(*docs.columns)

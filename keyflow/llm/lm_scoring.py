@@ -6,8 +6,9 @@ ways to cut it into pieces, found with a forward recursion in log space, and a
 document's is the product over its words and its end.
 
 Texts are read once. Each task packs its documents into bundles: the distinct words
-of some thousand documents, and for each document which of them it holds. Only the
-distinct words of a bundle are shuffled, so a very frequent word costs one row a bundle.
+of some thousand documents, and for each document which of them it holds. The words are
+then counted and scored in slices of the hash range, each gathering its part of all
+bundles, so a word is scored once and a very frequent one costs one entry a bundle.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ from keyflow.session import materialize
 
 WORD_START = "▁".encode()
 BUNDLE_WORDS = 500_000
+SLICE_WORDS = 1_000_000
 
 
 _BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
@@ -147,8 +151,8 @@ def load_pieces(path: str | None = None) -> Pieces:
 
 
 def _bundles(docs: DataFrame, doc_id: str, text: str, training: Column) -> DataFrame:
-    """One row for a bundle of documents: its distinct words with their training counts, and
-    for each document its id, fold, number of words and the words it holds."""
+    """One row for a bundle of documents: its distinct words in hash order with their training
+    counts, and for each document its id, fold, number of words and the words it holds."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), training.alias("training"), utf8(text).alias("text"))
     kind = dict(rows.dtypes)["doc_id"]
     schema = (
@@ -165,16 +169,20 @@ def _bundles(docs: DataFrame, doc_id: str, text: str, training: Column) -> DataF
             for fold, h, t in zip(folds, held, times, strict=True):
                 if fold:
                     counts[h] += t
+            words = list(vocabulary)
+            order = np.argsort(_hashes(words), kind="stable")
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order))
             return pa.RecordBatch.from_pydict(
                 {
                     "bundle": pa.array([number], pa.int64()),
-                    "words": pa.array([list(vocabulary)], pa.list_(pa.binary())),
-                    "counts": pa.array([counts]),
+                    "words": pa.array([[words[i] for i in order]], pa.list_(pa.binary())),
+                    "counts": pa.array([counts[order]]),
                     "doc_id": pa.array([ids], pa.list_(id_type)),
                     "training": pa.array([folds], pa.list_(pa.bool_())),
                     "n_words": pa.array([sizes], pa.list_(pa.int64())),
                     "distinct": pa.array([[len(h) for h in held]], pa.list_(pa.int64())),
-                    "held": pa.array([np.concatenate(held).tobytes()], pa.binary()),
+                    "held": pa.array([place[np.concatenate(held)].tobytes()], pa.binary()),
                     "times": pa.array([np.concatenate(times).tobytes()], pa.binary()),
                 }
             )
@@ -201,25 +209,108 @@ def _bundles(docs: DataFrame, doc_id: str, text: str, training: Column) -> DataF
     return materialize(rows.mapInArrow(bundle, schema), "bundles")
 
 
-def _estimate(counts: DataFrame, prior: Pieces) -> Pieces:
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words))
+
+
+def _slices(bundles: DataFrame) -> DataFrame:
+    """Training counts of all distinct words, one row for a slice of the hash range.
+
+    A row lists its distinct ``words`` with their ``counts`` and, for each bundle, where its
+    own part begins and which of these words it holds, in order.
+    """
+    entries = bundles.agg(F.sum(F.size("words"))).first()[0] or 0
+    number = math.ceil(entries / SLICE_WORDS) or 1
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                bundle, words, counts = (c[row] for c in batch.columns)
+                own = _hashes(words.values.to_pylist()) * number >> 32
+                begin = np.flatnonzero(np.diff(own, prepend=-1))
+                ends = np.append(begin, len(own)).astype(np.int32)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "slice": own[begin].astype(np.int32),
+                        "bundle": pa.array([bundle.as_py()] * len(begin), pa.int64()),
+                        "begin": begin.astype(np.int32),
+                        "words": pa.ListArray.from_arrays(ends, words.values),
+                        "counts": pa.ListArray.from_arrays(ends, counts.values),
+                    }
+                )
+
+    def merge(parts: pa.Table) -> pa.Table:
+        parts = parts.combine_chunks()
+        words = parts.column("words").combine_chunks()
+        merged = words.flatten().dictionary_encode()
+        held = merged.indices.to_numpy()
+        counts = np.bincount(held, parts.column("counts").combine_chunks().flatten().to_numpy(), len(merged.dictionary))
+        return pa.table(
+            {
+                "words": pa.array([merged.dictionary.to_pylist()], pa.list_(pa.binary())),
+                "counts": pa.array([counts.astype(np.int64)]),
+                "bundles": pa.array([parts.column("bundle").to_numpy()]),
+                "begins": pa.array([parts.column("begin").to_numpy()]),
+                "sizes": pa.array([words.value_lengths().to_numpy()]),
+                "held": pa.array([held.astype(np.int32).tobytes()], pa.binary()),
+            }
+        )
+
+    parts = bundles.select("bundle", "words", "counts").mapInArrow(
+        cut, "slice int, bundle long, begin int, words array<binary>, counts array<long>"
+    )
+    merged = parts.groupBy("slice").applyInArrow(
+        merge,
+        "words array<binary>, counts array<long>, bundles array<long>, begins array<int>, sizes array<int>, held binary",
+    )
+    return materialize(merged, "word_slices")
+
+
+def _estimate(slices: DataFrame, prior: Pieces) -> Pieces:
     """Piece probabilities from the expected piece counts of all training words."""
-    shared = counts.sparkSession.sparkContext.broadcast(prior)
+    shared = slices.sparkSession.sparkContext.broadcast(prior)
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        total = np.zeros(len(own.pieces))
+        total = np.zeros(len(shared.value.pieces))
         for batch in batches:
-            total += own.expected(batch.column(0).to_pylist(), batch.column(1).to_numpy())
+            counts = batch.column(1).flatten()
+            seen = pc.greater(counts, 0)
+            words = batch.column(0).flatten().filter(seen).to_pylist()
+            total += shared.value.expected(words, counts.filter(seen).to_numpy())
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"piece": some.astype(np.int32), "n": total[some]})
 
-    pieces = counts.where("n > 0").select("word", "n").mapInArrow(expected, "piece int, n double")
+    pieces = slices.select("words", "counts").mapInArrow(expected, "piece int, n double")
     weights = np.full(len(prior.pieces), 0.1)
     for piece, n in pieces.groupBy("piece").agg(F.sum("n")).collect():  # one row a piece
         weights[piece] += n
     return Pieces(prior.pieces, np.log(weights / weights.sum()))
 
 
+def _answers(slices: DataFrame, model: Pieces) -> DataFrame:
+    """Count and log10 probability of the words of each bundle, in parts that follow ``begin``."""
+    shared = slices.sparkSession.sparkContext.broadcast(model)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, counts, bundles, begins, sizes, held = (c[row] for c in batch.columns)
+                held = np.frombuffer(held.as_py(), np.int32)
+                n = counts.values.to_numpy()[held]
+                chance = shared.value.log10_chances(words.values.to_pylist()).astype(np.float32)[held]
+                ends = np.cumsum(sizes.values.to_numpy())
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "bundle": bundles.values,
+                        "begin": begins.values,
+                        "n": pa.array([x.tobytes() for x in np.split(n, ends[:-1])], pa.binary()),
+                        "chance": pa.array([x.tobytes() for x in np.split(chance, ends[:-1])], pa.binary()),
+                    }
+                )
+
+    return slices.mapInArrow(answer, "bundle long, begin int, n binary, chance binary")
+
+
 def score_documents(
     docs: DataFrame,
     pieces: Pieces,
@@ -238,34 +329,25 @@ def score_documents(
     their initial probabilities. Columns besides the id and the text are not read.
     """
     bundles = _bundles(docs, doc_id, text, F.coalesce(training, F.lit(False)))
-    places = bundles.select("bundle", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
-        "bundle", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n")
-    )
-    counts = materialize(places.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    slices = _slices(bundles)
     ends = bundles.select(F.size(F.filter("training", lambda t: t)).alias("n")).agg(F.sum("n")).first()[0] or 0
-    known = counts.where("n > 0").agg(F.sum("n"), F.count("*")).first()
-    tokens, distinct = (known[0] or 0) + ends, known[1] + (ends > 0)
-
-    model = _estimate(counts, pieces)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    known = slices.select(
+        F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"),
+        F.size(F.filter("counts", lambda n: n > 0)).alias("distinct"),
+    )
+    known = known.agg(F.sum("n"), F.sum("distinct")).first()
+    tokens, distinct = (known[0] or 0) + ends, (known[1] or 0) + (ends > 0)
     # The end of a text is one more event beside the pieces of its words.
     end_chance = math.log10((ends + 1) / (tokens + 2))
     word_chance = math.log10((tokens - ends + 1) / (tokens + 2))
 
-    @F.arrow_udf("double")
-    def chance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for words in batches:
-            yield pa.array(shared.value.log10_chances(words.to_pylist()), pa.float64())
-
-    scored = counts.select("word", "n", chance("word").alias("chance"))
-    answers = places.select("bundle", "place", "word").join(scored, "word").select("bundle", "place", "n", "chance")
     base_end, base_all = math.log10(ends + 1), math.log10(tokens + distinct + 1)
 
     def add_up(words: pa.Table, bundle: pa.Table) -> pa.Table:
         row = {name: bundle.column(name)[0] for name in bundle.column_names}
-        place = words.column("place").to_numpy()
-        n, log_chance = np.zeros(len(place), np.int64), np.zeros(len(place))
-        n[place], log_chance[place] = words.column("n").to_numpy(), words.column("chance").to_numpy()
+        parts = words.sort_by("begin")
+        n = np.frombuffer(b"".join(parts.column("n").to_pylist()), np.int64)
+        log_chance = np.frombuffer(b"".join(parts.column("chance").to_pylist()), np.float32).astype(np.float64)
         held = np.frombuffer(row["held"].as_py(), np.int32)
         times = np.frombuffer(row["times"].as_py(), np.int32).astype(np.int64)
         sizes = row["distinct"].values.to_numpy()
@@ -289,7 +371,8 @@ def score_documents(
 
     kind = dict(docs.dtypes)[doc_id]
     return (
-        answers.groupBy("bundle")
+        _answers(slices, _estimate(slices, pieces))
+        .groupBy("bundle")
         .cogroup(bundles.drop("words", "counts").withColumnRenamed("bundle", "own").groupBy("own"))
         .applyInArrow(
             add_up,

@@ -50,3 +50,13 @@ def word_count(text: str | Column) -> Column:
     """Number of words separated by ASCII white space; 0 for NULL."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     return F.size(F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")).cast("long")
+
+
+def sample_texts(docs: DataFrame, doc_id: str, text: str, sample: int) -> DataFrame:
+    """Column ``text`` of at most ``sample`` documents, the first by hash of their id.
+
+    The hashes alone are sorted; texts are read only where their hash is small enough.
+    """
+    order = F.xxhash64(doc_id)
+    last = docs.select(order.alias("h")).orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    return docs.where(order <= F.lit(last)).select(F.coalesce(text, F.lit("")).alias("text")).limit(sample)

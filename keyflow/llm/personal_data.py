@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.llm.common import sample_texts
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -254,9 +256,9 @@ def fit(
     ``label`` gives the spans of a training text. At most ``sample_chars`` characters
     reach the driver. Without such documents the tagger is untrained and finds nothing.
     """
-    rows = docs.where(F.col(text).rlike("[0-9@]")).select(F.xxhash64(doc_id).alias("order"), F.col(text).alias("text"))
+    rows = sample_texts(docs.where(F.col(text).rlike("[0-9@]")), doc_id, text, sample)
     windows, tags, size = [], [], 0
-    for row in rows.orderBy("order", "text").limit(sample).toLocalIterator():
+    for row in rows.toLocalIterator():
         own, classes = np.zeros(len(row.text), np.int64), _classes(row.text)
         for kind, start, end in label(row.text):
             own[start], own[start + 1 : end] = 2 * kind + 1, 2 * kind + 2

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import let, number_array
+from keyflow.llm.common import let, number_array, sample_texts
 
 # Kind, pattern, the group that must be long enough, and its least length.
 PATTERNS = (
@@ -36,8 +36,7 @@ def labelled_tokens(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     Ordinary tokens are the words of four characters or more. Random ones are digests
     of the texts, written in hexadecimal and in base 64, as generated keys are.
     """
-    picked = docs.select(F.xxhash64(doc_id).alias("order"), F.coalesce(text, F.lit("")).alias("text"))
-    picked = picked.orderBy("order", "text").limit(sample)
+    picked = sample_texts(docs, doc_id, text, sample)
     digest = F.sha2("text", 512)
     random = F.array(F.lower(digest), F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(digest)), "+/=", "-_"))
     words = F.filter(F.regexp_extract_all("text", F.lit(r"([A-Za-z0-9_-]{4,})")), lambda w: ~w.rlike("[0-9]{4}|[0-9a-f]{24}"))

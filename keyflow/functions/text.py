@@ -28,10 +28,14 @@ def utf8_text(col: Column | str) -> Column:
 def parse_variant(text: Column) -> Column:
     """Parse JSON text into one VARIANT.
 
-    NULL when the text is not valid JSON or when any object in it repeats a
-    name, because VARIANT objects cannot hold two equal names.
+    NULL when the text is not exactly one valid JSON value, or when any object in
+    it repeats a name, because VARIANT objects cannot hold two equal names. The
+    parser stops after the first value, so the text is read as the first of two
+    list elements: anything after it then breaks the list.
     """
-    return F.from_json(text, "variant", LENIENT_JSON)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "variant", LENIENT_JSON)
+    elements = F.array(F.try_variant_get(pair, "$", "array<variant>"))
+    return F.get(F.get(F.filter(elements, lambda e: F.size(e) == 2), F.lit(0)), F.lit(0))
 
 
 def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -44,18 +48,41 @@ def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+def parse_whole(text: Column, kind: str) -> Column:
+    """Parse JSON text as one value of SQL type ``kind``; NULL unless it is exactly that.
+
+    The text is read as a member of an object whose last member must follow it, so
+    nothing can stand after the value.
+    """
+    probe = F.from_json(
+        F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')),
+        f"value {kind}, end INT, {_CORRUPT} STRING",
+        {**LENIENT_JSON, "columnNameOfCorruptRecord": _CORRUPT},
+    )
+    return F.get(
+        F.transform(F.array(probe), lambda p: F.when(p[_CORRUPT].isNull() & p["end"].isNotNull(), p["value"])), F.lit(0)
+    )
+
+
 def is_malformed(text: Column) -> Column:
     """True when ``text`` is not a single parseable JSON object.
 
     Only used on the rare rows whose VARIANT parse failed, to tell malformed
     JSON apart from an object that merely repeats a name.
     """
-    probe = F.from_json(
-        text,
-        f"{_CORRUPT} STRING",
-        {**LENIENT_JSON, "columnNameOfCorruptRecord": _CORRUPT},
-    )
-    return probe.isNull() | probe[_CORRUPT].isNotNull()
+    return ~starts_object(text) | parse_whole(text, "STRUCT<_any: STRING>").isNull()
+
+
+# A bare number that is a member of an object or array, after everything before it.
+_NUMBER = (
+    r"""\G((?:[^"'\w$\-]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[A-Za-z_$][\w$]*+)*+)"""
+    r"""(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+\-]?\d++)?+)(?=\s*[,}\]])"""
+)
+
+
+def numbers_as_text(text: Column) -> Column:
+    """JSON text with its numbers quoted, so that parsing keeps them as written."""
+    return F.regexp_replace(text, _NUMBER, '$1"$2"')
 
 
 def starts_object(text: Column) -> Column:

@@ -91,15 +91,12 @@ def merge_profiles(store: DataFrame, users: DataFrame, locations: DataFrame) ->
         .withColumn("k", F.coalesce(F.col("k"), F.lit(0))),
         "merge-visits",
     )
-    # Common case: keep only the last visit of each place.
+    # Common case: keep only the last visit of each place; it replaces the stored entry, if any.
     simple = (
         tagged.where(F.col("k") <= 1)
         .groupBy("key", "place")
-        .agg(
-            F.max_by(F.struct("ord", "loc"), F.col("ord")).alias("_last"),
-            F.count_distinct("ord").alias("m"),
-        )
-        .select("key", "place", "m", F.col("_last.ord").alias("ord"), F.col("_last.loc").alias("loc"))
+        .agg(F.max_by(F.struct("ord", "loc"), F.col("ord")).alias("_last"))
+        .select("key", "place", F.lit(1).cast("long").alias("m"), F.col("_last.ord").alias("ord"), F.col("_last.loc").alias("loc"))
     )
     # Stored list repeats the place id: keep the last min(m, k) visits.
     newest = Window.partitionBy("key", "place").orderBy(F.col("ord").desc())

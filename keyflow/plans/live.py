@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ from keyflow.operators.decode import (
     decode_users,
 )
 from keyflow.operators.interval import DEFAULT_WINDOW, concat_payloads, interval_pairs
-from keyflow.operators.skew import DEFAULT_ROWS_PER_SPLIT, heavy_keys
+from keyflow.operators.skew import DEFAULT_ROWS_PER_SPLIT, either, heavy_keys
 from keyflow.schemas import LOCATION, LOCATION_FIELDS, PROFILES_TOPIC, USER, USER_FIELDS
 from keyflow.session import materialize
 from keyflow.sources.topics import (
@@ -91,6 +92,16 @@ def good_locations(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("status") == F.lit(GOOD)).select(*META, "key", *LOCATION_FIELDS)
 
 
+def joined_rows(staged: DataFrame) -> DataFrame:
+    """Replayed locations that met a user, with the fields of both."""
+    met = (F.col("status") == F.lit(GOOD)) & (F.col("side") == LOCATION_SIDE) & F.col("_user").isNotNull()
+    return staged.where(met).select(
+        "partition", "offset", "timestamp", "key",
+        *[F.col(f"_user.{f}").alias(f) for f in USER_FIELDS],
+        F.col("loc.id").alias("location_id"), "loc.lat", "loc.lng", "loc.user_id",
+    )
+
+
 def users_data_records(joined: DataFrame) -> DataFrame:
     """Point-in-time join rows as ``users-data`` records: key, JSON value, timestamp.
 
@@ -138,37 +149,35 @@ class RunFolders:
         return self.path("audit")
 
 
-def detect_hot_keys_in_files(
+def detect_hot_keys(
     users_env: DataFrame,
     locations_env: DataFrame | None = None,
     *,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     file_fraction: float = 0.02,
-) -> DataFrame | None:
-    """Hot user keys estimated from a sample of the topic files.
-
-    Only the sampled files are read, and only a Bernoulli sample of their
-    raw records is decoded: enough that a key at the threshold shows up
-    about two thousand times. The result is materialized. None when the
-    file-based inputs hold fewer rows in total than one split, since then no
-    key can be hot (counting rows of Parquet files reads only metadata).
+) -> DataFrame:
+    """Hot user keys of the given topics, as a written table.
+
+    Nearly all records carry the user id as producer key, so the narrow key and
+    time columns are counted over every file, whichever partition a user lives in.
+    Payload ids that are spread over many producer keys (such as a JSON null) occur
+    everywhere; for these a row sample of a few files is decoded too.
     """
     envs = [e for e in (users_env, locations_env) if e is not None]
-    if all(e.inputFiles() for e in envs) and sum(e.count() for e in envs) < rows_per_split:
-        return None
-    su, fu = sample_files(users_env, file_fraction)
-    sl, fl = sample_files(locations_env, file_fraction) if locations_env is not None else (None, 1.0)
-    files = min(fu, fl)
+    narrow = [e.where("key is not null").select(utf8_text("key").alias("key"), "timestamp") for e in envs]
+    counted = heavy_keys(reduce(DataFrame.unionByName, narrow), rows_per_split=rows_per_split, input_fraction=1.0)
+
+    samples = [sample_files(e, file_fraction) for e in envs]
+    files = min(f for _, f in samples)
     rows = min(1.0, 2000.0 / max(rows_per_split * files, 1.0))
-    if rows < 1.0:
-        su = su.sample(fraction=rows, seed=29)
-        sl = sl.sample(fraction=rows, seed=31) if sl is not None else None
-    keyed = decode_users(su, dedupe=False).select("key", "timestamp")
-    if sl is not None:
-        keyed = keyed.unionByName(decode_locations(sl, dedupe=False).select("key", "timestamp"))
-    return materialize(
-        heavy_keys(keyed, rows_per_split=rows_per_split, input_fraction=files * rows), "hot-keys"
+    keyed = [
+        decode(env.sample(fraction=rows, seed=29) if rows < 1.0 else env, dedupe=False).select("key", "timestamp")
+        for (env, _), decode in zip(samples, (decode_users, decode_locations), strict=False)
+    ]
+    sampled = heavy_keys(
+        reduce(DataFrame.unionByName, keyed), rows_per_split=rows_per_split, input_fraction=files * rows
     )
+    return materialize(either(counted, sampled), "hot-keys")
 
 
 def classify_topics(users_env: DataFrame, locations_env: DataFrame) -> DataFrame:
@@ -217,7 +226,7 @@ def run_enrich_locations(
     """
     out = RunFolders(folder)
     if hot is None:
-        hot = detect_hot_keys_in_files(users_env, locations_env, rows_per_split=rows_per_split)
+        hot = detect_hot_keys(users_env, locations_env, rows_per_split=rows_per_split)
     replayed = replay_users(classify_topics(users_env, locations_env), route="route", hot=hot)
     replayed.withColumn("status", status_of()).drop("route", "user").write.partitionBy("status").parquet(
         out.path("staged")
@@ -232,13 +241,7 @@ def run_enrich_locations(
     )
     stage_table(counts).write.parquet(out.counts)
 
-    joined = staged.where(
-        (F.col("status") == F.lit(GOOD)) & (F.col("side") == LOCATION_SIDE) & F.col("_user").isNotNull()
-    ).select(
-        "partition", "offset", "timestamp", "key",
-        *[F.col(f"_user.{f}").alias(f) for f in USER_FIELDS],
-        F.col("loc.id").alias("location_id"), "loc.lat", "loc.lng", "loc.user_id",
-    )
+    joined = joined_rows(staged)
     write_folder(to_records(users_data_records(joined), PROFILES_TOPIC), out.users_data)
 
     published = spark.read.parquet(out.users_data).select(

@@ -1,7 +1,7 @@
 """The stored profile table: batch upserts and a log-structured streaming table.
 
 A batch upsert reads version N of the table and writes version N + 1 whole
-(``<table>/version=N``), then moves the ``head`` pointer, so readers always
+(``<table>/version=N``), then adds a pointer to it, so readers always
 see a complete version and a repeated upsert rewrites the same version.
 
 The streaming form keeps a base plus one delta per micro-batch that holds
@@ -19,6 +19,7 @@ from keyflow.operators.decode import META, classify_locations, classify_users
 from keyflow.operators.merge import merge_profiles
 from keyflow.plans.live import quarantine_rows, status_of
 from keyflow.schemas import LOCATION_FIELDS, LOCATIONS_TOPIC, USER_FIELDS, USERS_TOPIC
+from keyflow.streaming.records_once import new_records
 
 PROFILE_COLUMNS = ("id", *USER_FIELDS[1:], "user_locations", "updated_at")
 
@@ -30,17 +31,16 @@ def version_path(table: str, version: int) -> str:
 def head_version(spark: SparkSession, table: str) -> int | None:
     """Number of the newest complete version, or None for a new table."""
     try:
-        row = spark.read.parquet(f"{table}/head").first()
+        return spark.read.parquet(f"{table}/heads").agg(F.max("version")).first()[0]
     except AnalysisException:
         return None
-    return None if row is None else int(row["version"])
 
 
 def write_version(spark: SparkSession, df: DataFrame, table: str, version: int) -> None:
+    """Write a whole version, then its pointer; earlier pointers are never touched."""
     df.select(*PROFILE_COLUMNS).write.mode("overwrite").parquet(version_path(table, version))
-    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("overwrite").parquet(
-        f"{table}/head"
-    )
+    pointer = spark.createDataFrame([(version,)], "version long").coalesce(1)
+    pointer.write.mode("overwrite").parquet(f"{table}/heads/head={version}")
 
 
 def read_version(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
@@ -166,7 +166,7 @@ def start_merge_stream(
             store.select(*PROFILE_COLUMNS).write.parquet(f"{folder}/bases/batch_id=-1")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        cu, cl = classify_both(batch)
+        cu, cl = classify_both(new_records(batch, f"{folder}/seen", batch_id))
         cu, cl = cu.withColumn("status", status_of()), cl.withColumn("status", status_of())
         quarantine_once(cu, cl).write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
         users = cu.where(F.col("reason").isNull()).select(*META, "key", *USER_FIELDS)

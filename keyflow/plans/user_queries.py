@@ -16,7 +16,7 @@ from keyflow.operators.decode import decode_locations, decode_users
 from keyflow.operators.interval import concat_payloads as concat_pairs
 from keyflow.operators.interval import interval_left_join as interval_join
 from keyflow.operators.interval import interval_pairs
-from keyflow.plans.live import detect_hot_keys_in_files, run_enrich_locations, run_window_join
+from keyflow.plans.live import detect_hot_keys, run_enrich_locations, run_window_join
 from keyflow.schemas import USER_FIELDS
 from keyflow.session import run_folder
 from keyflow.sources.topics import read_table
@@ -46,13 +46,13 @@ def users_as_of(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Da
 def user_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every user record as a numbered version with its validity span."""
     env = read_table(spark, folder, "user_records")
-    return latest.user_versions(decode_users(env, dedupe=False), hot=detect_hot_keys_in_files(env))
+    return latest.user_versions(decode_users(env, dedupe=False), hot=detect_hot_keys(env))
 
 
 def _joined_inputs(spark: SparkSession, folder: str):
     users_env = read_table(spark, folder, "user_records")
     locs_env = read_table(spark, folder, "location_records")
-    hot = detect_hot_keys_in_files(users_env, locs_env)
+    hot = detect_hot_keys(users_env, locs_env)
     return decode_users(users_env, dedupe=False), decode_locations(locs_env, dedupe=False), hot
 
 

@@ -124,3 +124,25 @@ def test_read_dump_applies_the_envelope_schema(spark, sf001):
     env = read_dump(spark, f"{sf001}/user_records.parquet")
     assert env.schema == ENVELOPE
     assert env.count() == spark.read.parquet(f"{sf001}/user_records.parquet").count()
+
+
+def test_text_after_the_object_is_bad(spark):
+    """Payloads made up for the test: one object, and nothing else, is a record."""
+    values = ['{"id":1}', ' {"id":1} ', '{"id":1} x', '{"id":1}{"id":2}', '{"id":1}}', '{"id":1},', '{"id":1,"id":2} x']
+    env = envelopes(spark, [("k", v) for v in values])
+    reasons = [r.reason for r in dec.classify_users(env).orderBy("offset").collect()]
+    assert reasons == [None, None] + ["not_object"] * 5
+
+
+def test_profile_numbers_stay_as_written(spark):
+    from keyflow.operators.profiles import ingest_json, load_location_lists
+
+    # Made-up payloads with unusual number forms.
+    places = '[{"id": 7, "lat":1.500,"lng":1e3, "user_id":"-1.0,2"},{"lat":-0.10,"lng":12345678901234567890123456789012345678901.5}]'
+    values = ['{"id":1.50,"user_locations":' + places + "}", '{"id":1.5.0}', '{"id":01}', '{"id":1} x']
+    got = ingest_json(envelopes(spark, [("k", v) for v in values])).orderBy("offset").collect()
+    assert [r.ok for r in got] == [True, False, False, False]
+    want = [("7", "1.500", "1e3", "-1.0,2"), (None, "-0.10", "12345678901234567890123456789012345678901.5", None)]
+    assert got[0].id == "1.50" and [tuple(x) for x in got[0].user_locations] == want
+    lists = load_location_lists(envelopes(spark, [("k", places), ("k", places + "]"), ("k", places + " 1")])).collect()
+    assert len(lists) == 1 and [tuple(x) for x in lists[0].locations] == want

@@ -66,9 +66,9 @@ def test_live_job_outputs_match_model(spark, scale, scratch):
 def test_live_job_with_hot_slices_publishes_the_same(spark, sf001, scratch):
     plain = run(spark, sf001, os.path.join(scratch, "plain"))
     sliced = run(spark, sf001, os.path.join(scratch, "sliced"), rows_per_split=40)
-    from keyflow.plans.live import detect_hot_keys_in_files
+    from keyflow.plans.live import detect_hot_keys
 
-    hot = detect_hot_keys_in_files(
+    hot = detect_hot_keys(
         read_table(spark, sf001, "user_records"), read_table(spark, sf001, "location_records"), rows_per_split=40
     )
     assert hot.count() > 3 and hot.agg({"pieces": "max"}).first()[0] > 10
@@ -77,3 +77,26 @@ def test_live_job_with_hot_slices_publishes_the_same(spark, sf001, scratch):
         return sorted((bytes(r.key), bytes(r.value), r.timestamp) for r in spark.read.parquet(o.users_data).collect())
 
     assert rows(plain) == rows(sliced)
+
+
+def test_hot_user_of_one_partition_is_found(spark, scratch):
+    """One file for each topic partition; a made-up user owns 40% of all rows, all in one of them."""
+    from pyspark.sql import functions as F
+
+    from keyflow.plans.live import detect_hot_keys
+
+    ids = spark.range(20_000)
+    hot = F.col("id") < 8_000
+    env = ids.select(
+        F.when(hot, "42").otherwise(F.concat(F.lit("u"), F.col("id") % 5_000)).cast("binary").alias("key"),
+        F.lit('{"id":"42"}').cast("binary").alias("value"),
+        F.lit("users").alias("topic"),
+        F.when(hot, 33).otherwise(F.col("id") % 57).cast("int").alias("partition"),
+        F.col("id").alias("offset"),
+        F.timestamp_millis(F.col("id")).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    path = os.path.join(scratch, "topic")
+    env.repartition(57, "partition").write.partitionBy("timestampType").parquet(path)
+    found = detect_hot_keys(spark.read.parquet(path), rows_per_split=2_000)
+    assert "42" in {r.key for r in found.collect()}

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
+# The plan of up to this many source sets, a few hundred bytes each, is sent to every task.
+BROADCAST_GROUPS = 50_000
 
 
 def quotas(sizes: list[int], weights: list[float], total: float, most_copies: int = 2) -> list[float]:
@@ -145,6 +147,7 @@ def mix(
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list(F.struct("copy", "source", "low", "high"))).alias("_parts"))
     )
+    parts = F.broadcast(parts) if len(found) <= BROADCAST_GROUPS else parts
     used = F.filter("_parts", lambda p: F.col("_bucket").between(p["low"], p["high"]))
     return rows.join(parts, "_group", "left").select(
         *(c for c in docs.columns if c != name),

@@ -124,13 +124,17 @@ def web_archive_captures(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages", "page_id", "url", "html")
     path = f"{run_folder(spark, 'archive')}/warc"
     warc.write_captures(pages, path)
-    captures = warc.assemble_captures(warc.read_records(spark, path)).select(
+    content = {
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_digest": warc.base32_sha1(F.col("payload")),
+    }
+    captures = warc.assemble_captures(warc.read_records(spark, path), content).select(
         F.regexp_extract(F.get("metadata", F.lit(0)), "page-id: ([^\r\n]+)", 1).alias("page_id"),
         "record_id",
         "record_type",
         "refers_to",
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        warc.base32_sha1(F.col("payload")).alias("payload_digest"),
+        "payload_bytes",
+        "payload_digest",
     )
     captures = materialize(captures.withColumn("page_id", F.expr("try_cast(page_id as bigint)")), "captures")
     answers = captures.where("record_type = 'response'").select(

@@ -14,8 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.session import materialize
+
 END = "\r\n\r\n"
 _NEXT = b"\r\n\r\nWARC/"
+# Payloads that occur twice or more, at about 50 bytes each, are sent to every task up to this many.
+BROADCAST_DIGESTS = 200_000
 RECORD = "headers map<string, string>, http string, payload binary"
 
 
@@ -64,9 +68,13 @@ def write_captures(
         payload.alias("payload"),
         base32_sha1(payload.cast("binary")).alias("digest"),
     )
-    first = rows.groupBy("digest").agg(F.min("id").alias("first"))
-    rows = rows.join(first, "digest")
-    known = (F.octet_length("payload") >= least_bytes) & ~F.col("id").eqNullSafe(F.col("first"))
+    counted = rows.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    repeated = materialize(counted.where("n > 1").select("digest", "first", F.lit(True).alias("again")), "repeated")
+    # Few payloads repeat as a rule; then the pages are written where they are read.
+    few = repeated.count() <= BROADCAST_DIGESTS
+    rows = rows.join(F.broadcast(repeated) if few else repeated, "digest", "left")
+    known = F.coalesce(F.col("again") & ~F.col("id").eqNullSafe(F.col("first")), F.lit(False))
+    known &= F.octet_length("payload") >= least_bytes
     own = _identifier("capture", F.col("id").cast("string"), F.col("digest"))
     common = {"WARC-Target-URI": F.col("url"), "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")}
     digest = {"WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest"))}
@@ -101,6 +109,26 @@ def write_captures(
     records.write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
+def _first_record(data: bytes) -> tuple[dict | None, bytes, bool]:
+    """The first record of some bytes, what follows it, and whether it was complete.
+
+    The bytes start behind ``WARC/``. Usually nothing follows, but a reader can miss a
+    separator that lies across two of its buffers.
+    """
+    head, end, block = data.partition(b"\r\n\r\n")
+    lines = [x.partition(b":") for x in head.split(b"\r\n")[1:]]
+    headers = {k.strip().decode().lower(): v.strip().decode("utf-8", "replace") for k, _, v in lines}
+    length = int(headers.get("content-length", 0))
+    if not end or len(block) < length:
+        return None, data, False
+    http, payload, rest = "", block[:length], block[length:]
+    if headers.get("content-type", "").startswith("application/http"):
+        start, _, payload = payload.partition(b"\r\n\r\n")
+        http = start.decode("utf-8", "replace")
+    rest = rest[len(_NEXT) :] if rest.startswith(_NEXT) else b""
+    return {"headers": list(headers.items()), "http": http, "payload": payload}, rest, True
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of WARC files, gzipped or plain: lower-case ``headers``, ``http`` header and ``payload``.
 
@@ -115,18 +143,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             rows = []
             for piece in batch.column(0).to_pylist():
                 whole = pending + _NEXT + piece if pending else piece.removeprefix(b"WARC/")
-                head, end, block = whole.partition(b"\r\n\r\n")
-                lines = [x.partition(b":") for x in head.split(b"\r\n")[1:]]
-                headers = {k.strip().decode().lower(): v.strip().decode("utf-8", "replace") for k, _, v in lines}
-                length = int(headers.get("content-length", 0))
-                pending = whole if not end or len(block) < length else b""
-                if pending or not headers:
-                    continue
-                http, payload = "", block[:length]
-                if headers.get("content-type", "").startswith("application/http"):
-                    start, _, payload = payload.partition(b"\r\n\r\n")
-                    http = start.decode("utf-8", "replace")
-                rows.append({"headers": list(headers.items()), "http": http, "payload": payload})
+                while whole:
+                    found, whole, complete = _first_record(whole)
+                    if not complete:
+                        break
+                    rows.append(found)
+                pending = whole
             kind = pa.schema(
                 [("headers", pa.map_(pa.string(), pa.string())), ("http", pa.string()), ("payload", pa.binary())]
             )
@@ -138,11 +160,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return pieces.select(F.col("value").cast("binary")).mapInArrow(parse, RECORD)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, content: dict[str, Column] | None = None) -> DataFrame:
     """One nested row for each response or revisit, with the records that are concurrent to it.
 
     Returns ``record_id, record_type, refers_to, url, http, payload, request`` (the HTTP
-    request) and ``metadata`` (the blocks of its metadata records). Captures without
+    request) and ``metadata`` (the blocks of its metadata records). ``content`` names columns
+    to compute from a record in place of ``payload``, so that payloads need not be shuffled. Captures without
     request or metadata have NULL there; records concurrent to no capture are dropped.
     """
     header = F.col("headers").getItem
@@ -153,7 +176,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         header("warc-refers-to").alias("refers_to"),
         header("warc-target-uri").alias("url"),
         "http",
-        "payload",
+        *(column.alias(name) for name, column in (content or {"payload": F.col("payload")}).items()),
     )
     beside = (
         records.where(kind.isin("request", "metadata"))

@@ -46,6 +46,25 @@ def test_archive_round_trip(spark, scratch):
     assert warc.assemble_captures(warc.read_records(spark, f"{path}-empty")).count() == 0
 
 
+def test_every_record_of_a_large_archive_is_read(spark, scratch):
+    """Separators then lie across the reader's buffers in all positions."""
+    pages = spark.range(0, 30_000, 1, 2).select(
+        F.col("id").alias("page_id"),
+        F.lit("http://a.example/").alias("url"),
+        F.repeat(F.lit("z\r\n"), (F.col("id") % 97).cast("int")).alias("html"),
+    )
+    path = f"file://{scratch}/large"
+    warc.write_captures(pages.withColumn("html", F.concat("html", F.col("page_id").cast("string"))), path)
+    records = warc.read_records(spark, path)
+    assert records.count() == 90_000
+    captures = warc.assemble_captures(records).select(
+        F.regexp_extract(F.col("metadata")[0], "page-id: ([0-9]+)", 1).cast("long").alias("page_id"),
+        F.col("payload").cast("string").alias("got"),
+    )
+    joined = captures.join(pages, "page_id")
+    assert joined.where(F.col("got") == F.concat("html", F.col("page_id").cast("string"))).count() == 30_000
+
+
 def test_url_parts_and_rules(spark):
     rules = ["com/", "example.com/en/", "www.example.com/en/", "net/es/"]
     urls = {

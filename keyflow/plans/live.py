@@ -102,17 +102,17 @@ def joined_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def users_data_records(joined: DataFrame) -> DataFrame:
+def users_data_records(joined: DataFrame, *more: str) -> DataFrame:
     """Point-in-time join rows as ``users-data`` records: key, JSON value, timestamp.
 
     Each record holds the user fields and a one-element list with the
-    location; NULL fields are omitted.
+    location; NULL fields are omitted. Columns named in ``more`` are kept.
     """
     loc = F.struct(
         F.col("location_id").alias("id"), F.col("lat"), F.col("lng"), F.col("user_id")
     )
     value = F.struct(*[F.col(f) for f in USER_FIELDS], F.array(loc).alias("user_locations"))
-    return joined.select("key", json_text(value).alias("value"), "timestamp")
+    return joined.select("key", json_text(value).alias("value"), "timestamp", *more)
 
 
 @dataclass(frozen=True)

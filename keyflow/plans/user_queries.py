@@ -16,10 +16,10 @@ from keyflow.operators.decode import decode_locations, decode_users
 from keyflow.operators.interval import concat_payloads as concat_pairs
 from keyflow.operators.interval import interval_left_join as interval_join
 from keyflow.operators.interval import interval_pairs
-from keyflow.plans.live import detect_hot_keys, run_enrich_locations, run_window_join
-from keyflow.schemas import USER_FIELDS
+from keyflow.plans.live import detect_hot_keys, run_enrich_locations, run_window_join, users_data_records
+from keyflow.schemas import PROFILES_TOPIC, USER_FIELDS
 from keyflow.session import run_folder
-from keyflow.sources.topics import read_table
+from keyflow.sources.topics import read_table, to_records, write_folder
 
 # Moment of the snapshot served by ``users_as_of``.
 AS_OF = datetime(2026, 3, 9, tzinfo=timezone.utc)
@@ -152,3 +152,25 @@ def window_join_records(spark: SparkSession, folder: str) -> DataFrame:
         run_folder(spark, "window-join"),
     )
     return spark.read.parquet(out.pairs)
+
+
+def backfill_lost_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Records the live join lost because a location came before its user's first record.
+
+    Such a location has no earlier user, so the first one to follow it is the
+    first of its key. The records are published like those of the live job.
+    """
+    users, locs, hot = _joined_inputs(spark, folder)
+    lost = asof.as_of_matches(users, locs, hot=hot, with_user_presence=True).where("_user is null and _key_has_user")
+    order = F.struct("timestamp", "partition", "offset")
+    first = users.groupBy("key").agg(F.min_by(F.struct(*USER_FIELDS), order).alias("first"))
+    rows = lost.join(first, "key").select(
+        "partition", "offset", "timestamp", "key", "first.*",
+        F.col("loc.id").alias("location_id"), "loc.lat", "loc.lng", "loc.user_id",
+    )
+    records = users_data_records(rows, "partition", "offset")
+    out = run_folder(spark, "backfill")
+    records.write.parquet(f"{out}/records")
+    written = spark.read.parquet(f"{out}/records")
+    write_folder(to_records(written, PROFILES_TOPIC), f"{out}/{PROFILES_TOPIC}")
+    return written.select("partition", "offset", "key", "value", "timestamp")

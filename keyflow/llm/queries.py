@@ -141,7 +141,7 @@ def web_archive_captures(spark: SparkSession, folder: str) -> DataFrame:
         F.col("record_id").alias("refers_to"),
         F.col("page_id").alias("first_id"),
         F.struct("payload_bytes", "payload_digest").alias("stored"),
-    )
+    ).dropDuplicates(["refers_to"])  # a repeated page is stored twice under one identifier
     own = F.struct("payload_bytes", "payload_digest")
     return (
         captures.join(answers, "refers_to", "left")

@@ -114,6 +114,20 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return pairs.union(met).distinct()
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, print, root, component_id`` of every row; ``root`` is the smallest fingerprint of a group."""
+    prints = materialize(
+        docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, shingle_words).alias("print")), "fingerprints"
+    )
+    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(close_fingerprints(distinct.select("print"), max_bits))
+    grouped = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", "first_id", F.coalesce("root", "print").alias("root")
+    )
+    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(grouped.join(smallest, "root").select("print", "root", "component_id"), "print")
+
+
 def near_duplicates(
     docs: DataFrame,
     *,
@@ -131,26 +145,36 @@ def near_duplicates(
     group; NULL ids never name one unless all its ids are NULL. Other columns are
     not read. Only distinct fingerprints are compared, so copies cost nothing.
     """
-    prints = materialize(
-        docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, shingle_words).alias("print")), "fingerprints"
-    )
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(close_fingerprints(distinct.select("print"), max_bits))
-    grouped = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root")
-    )
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    component = grouped.join(smallest, "root").select("print", "component_id")
-    return prints.join(component, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+    groups = _grouped(docs, doc_id, text, shingle_words, max_bits)
+    return groups.select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """The documents without near duplicates: of each group, the one with the smallest id stays.
+def keep_one_of_each_group(
+    docs: DataFrame,
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = 3,
+    max_bits: int = 2,
+) -> DataFrame:
+    """Exactly one row of each near-duplicate group: one with the smallest id of the group.
 
-    Options are those of :func:`near_duplicates`. All columns are kept. Rows that
-    repeat the id of a kept document stay with it; rows without an id stay.
+    Groups are those of :func:`near_duplicates`, and all columns are kept. An id that
+    is NULL or repeated does not tell which row to keep, so such rows are found by
+    their fingerprint as well; of rows that agree in both, any one stays.
     """
-    doc_id = options.get("doc_id", "doc_id")
-    groups = near_duplicates(docs, **options)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(dropped, doc_id, "left_anti").select(*docs.columns)
+    groups = materialize(_grouped(docs, doc_id, text, shingle_words, max_bits), "groups")
+    own = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or(own).alias("own"))
+    unclear = ids.where("rows > 1 or doc_id is null").select(F.col("doc_id").alias("_id"))
+    elsewhere = ids.where("rows > 1 or not own").select(F.col("doc_id").alias("_id"))
+    kept = docs.where(F.col(doc_id).isNotNull()).join(elsewhere, F.col(doc_id) == F.col("_id"), "left_anti")
+    if unclear.isEmpty():
+        return kept
+    chosen = groups.where(own).groupBy("root").agg(F.min(F.struct("print", "doc_id")).alias("c"))
+    chosen = chosen.select(F.col("c.print").alias("_chosen"), F.col("c.doc_id").alias("_id"))
+    rows = docs.join(unclear, F.col(doc_id).eqNullSafe(F.col("_id")), "left_semi")
+    rows = rows.withColumn("_print", fingerprint(text, shingle_words))
+    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_chosen"))
+    rows = rows.join(chosen, same, "left_semi").dropDuplicates([doc_id, "_print"])
+    return kept.unionByName(rows.select(*docs.columns))

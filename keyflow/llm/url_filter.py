@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.session import materialize
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -117,7 +119,7 @@ def mark_listed(pages: DataFrame, key: str, listed: DataFrame, name: str = "list
     own = listed.select(F.col("key")).where("key <> ''").distinct()
     universe = pages.select(F.col(key).alias("key"), F.lit(False).alias("listed"))
     keys = universe.union(own.select("key", F.lit(True))).groupBy("key").agg(F.bool_or("listed").alias("listed"))
-    cascade = build_cascade(keys)
+    cascade = build_cascade(materialize(keys, "keys"))  # read once a level
     if cascade is None:
         found = own.select(F.col("key").alias("_key"), F.lit(True).alias("_found"))
         joined = pages.join(found, F.col(key) == F.col("_key"), "left")

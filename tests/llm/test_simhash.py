@@ -85,3 +85,20 @@ def test_chain_and_empty_edges(spark):
     assert got == {i: 0 for i in range(1, 41)} | {100: 90}
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(empty).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Ids may be repeated or missing; no group is lost and none keeps two rows."""
+    first, second, third = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    rows = [
+        (1, first), (1, first), (5, first),  # a repeated row and a copy
+        (5, second), (7, second),  # the smallest id also names another text
+        (None, third), (None, third),
+        (None, "alone here"), (9, "alone here"),
+        (11, None), (12, ""),
+    ]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, root string")
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert got == sorted([(1, first), (5, second), (None, third), (9, "alone here"), (11, None)], key=str)

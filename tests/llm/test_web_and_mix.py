@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.llm import mixing, url_filter, warc
+from keyflow.llm.queries import web_archive_captures
 
 
 def test_archive_round_trip(spark, scratch):
@@ -46,6 +47,13 @@ def test_archive_round_trip(spark, scratch):
     assert warc.assemble_captures(warc.read_records(spark, f"{path}-empty")).count() == 0
 
 
+def test_repeated_pages_give_one_row_each(spark, scratch):
+    rows = [(3, "http://a/", "same"), (3, "http://a/", "same"), (4, "http://b/", "same"), (5, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in web_archive_captures(spark, scratch).collect())
+    assert got == [(3, 4, "response", None), (3, 4, "response", None), (4, 4, "revisit", 3), (5, 0, "response", None)]
+
+
 def test_every_record_of_a_large_archive_is_read(spark, scratch):
     """Separators then lie across the reader's buffers in all positions."""
     pages = spark.range(0, 30_000, 1, 2).select(

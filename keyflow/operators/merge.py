@@ -17,8 +17,8 @@ surviving stored entry. Stored lists rarely repeat an id, so the common case
 (``k <= 1``, keep the last visit) is a ``max_by`` aggregation; only pairs
 whose stored list repeats the id rank their visits with a window.
 
-Three intermediate tables feed several branches of the plan (the per-user
-summary, the merged visits and the surviving visits); each is written once
+Two intermediate tables feed several branches of the plan (the per-user
+summary and the surviving visits); each is written once
 under the shared checkpoint folder and read back, so that it is computed
 once and the lineage stays short. The function runs those jobs when called.
 """
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from keyflow.schemas import LOCATION_FIELDS, LOCATION_LIST, USER_FIELDS
 from keyflow.session import materialize
 
+
 def _order(side: int):
     return F.struct(F.col("timestamp"), F.lit(side).alias("side"), F.col("partition"), F.col("offset"))
 
@@ -41,9 +42,9 @@ def merge_profiles(store: DataFrame, users: DataFrame, locations: DataFrame) ->
     ``store``: ``id, first_name, last_name, user_address, user_locations,
     updated_at``. ``users`` and ``locations``: decoded good records with
     ``partition, offset, timestamp, key`` and their fields. Redelivered
-    copies may be present: the per-user summary ignores them, visits are
-    counted by distinct position, and the rare repeated-id path drops them,
-    so no separate deduplication shuffle is needed.
+    copies may be present: the per-user summary and the last visits ignore
+    them and the rare repeated-id path drops them, so no separate
+    deduplication shuffle is needed.
     """
     # Last user record and first user order per key.
     user_rec = F.struct(*[F.col(f) for f in USER_FIELDS], F.col("timestamp").alias("ts"))
@@ -55,62 +56,64 @@ def merge_profiles(store: DataFrame, users: DataFrame, locations: DataFrame) ->
         "merge-users",
     )
     stored_ids = store.select(F.col("id").alias("key"), F.lit(True).alias("_stored"))
-
-    # Visits that are merged: the id exists when the visit is applied.
     presence = stored_ids.join(per_user.select("key", "_first"), "key", "full")
-    visits = locations.join(presence, "key", "inner").where(
-        F.col("_stored").isNotNull() | (_order(1) > F.col("_first"))
-    )
-    visits = visits.select(
+
+    def merged(visits: DataFrame) -> DataFrame:
+        """Visits whose user exists when they are applied."""
+        known = F.col("_stored").isNotNull() | (F.col("ord") > F.col("_first"))
+        return visits.join(presence, "key").where(known).drop("_stored", "_first")
+
+    visits = locations.select(
         "key",
         F.col("id").alias("place"),
         _order(1).alias("ord"),
         F.struct(*[F.col(f) for f in LOCATION_FIELDS]).alias("loc"),
     )
 
-    # Stored entries with their rank among same-id entries of their list.
-    stored_entries = store.select(
-        F.col("id").alias("key"), F.posexplode("user_locations").alias("pos", "loc")
+    # Place ids that a stored list holds more than once, with their number of entries.
+    places = F.transform(F.filter("user_locations", lambda e: e.isNotNull()), lambda e: e["id"])
+    repeated = (
+        store.where(F.size(places) > F.size(F.array_distinct(places)))
+        .select(F.col("id").alias("_key"), F.explode(places).alias("_place"))
+        .groupBy("_key", "_place")
+        .agg(F.count("*").alias("k"))
+        .where("k > 1")
     )
-    same_id = Window.partitionBy("key", F.col("loc").isNull(), F.col("loc.id")).orderBy("pos")
-    stored_entries = stored_entries.withColumn(
-        "rank", F.when(F.col("loc").isNotNull(), F.row_number().over(same_id))
-    )
-    k_per_place = (
-        stored_entries.where(F.col("loc").isNotNull())
-        .groupBy("key", F.col("loc.id").alias("place"))
-        .agg(F.count(F.lit(1)).alias("k"))
-    )
-
     # Place ids compare NULL-safely: all NULL ids are one place.
-    k_side = k_per_place.select(F.col("key").alias("_kk"), F.col("place").alias("_kp"), "k")
-    same_place = (visits["key"] == k_side["_kk"]) & visits["place"].eqNullSafe(k_side["_kp"])
-    tagged = materialize(
-        visits.join(k_side, same_place, "left")
-        .drop("_kk", "_kp")
-        .withColumn("k", F.coalesce(F.col("k"), F.lit(0))),
-        "merge-visits",
-    )
-    # Common case: keep only the last visit of each place; it replaces the stored entry, if any.
-    simple = (
-        tagged.where(F.col("k") <= 1)
-        .groupBy("key", "place")
-        .agg(F.max_by(F.struct("ord", "loc"), F.col("ord")).alias("_last"))
-        .select("key", "place", F.lit(1).cast("long").alias("m"), F.col("_last.ord").alias("ord"), F.col("_last.loc").alias("loc"))
-    )
-    # Stored list repeats the place id: keep the last min(m, k) visits.
-    newest = Window.partitionBy("key", "place").orderBy(F.col("ord").desc())
+    is_repeated = (F.col("key") == F.col("_key")) & F.col("place").eqNullSafe(F.col("_place"))
+
+    # Common case: the last visit of each place replaces the stored entry, if any. Visits are
+    # reduced before they meet the users: if the last one comes too early, all of them do.
+    last = visits.groupBy("key", "place").agg(F.max_by(F.struct("ord", "loc"), "ord").alias("_last"))
+    simple = merged(last.select("key", "place", "_last.*")).join(repeated, is_repeated, "left_anti")
+    # The stored list repeats the place id: keep the last min(m, k) visits.
     whole = Window.partitionBy("key", "place")
     multi = (
-        tagged.where(F.col("k") >= 2)
+        merged(visits.join(repeated, is_repeated).drop("_key", "_place"))
         .dropDuplicates(["key", "place", "ord"])
-        .withColumn("rn", F.row_number().over(newest))
-        .withColumn("m", F.count(F.lit(1)).over(whole))
-        .where(F.col("rn") <= F.col("k"))
-        .select("key", "place", "m", "ord", "loc")
+        .withColumn("rn", F.row_number().over(whole.orderBy(F.col("ord").desc())))
+        .withColumn("m", F.count("*").over(whole))
+        .where("rn <= k")
+    )
+    kept_visits = materialize(
+        simple.select("key", "place", F.lit(1).cast("long").alias("m"), "ord", "loc").unionByName(
+            multi.select("key", "place", "m", "ord", "loc")
+        ),
+        "merge-kept-visits",
     )
-    kept_visits = materialize(simple.unionByName(multi), "merge-kept-visits")
     removed = kept_visits.select("key", "place", "m").distinct()
+    touched = kept_visits.select("key").distinct()
+
+    # Entries of the stored lists that change, with their rank among same-id entries of their list.
+    stored_entries = (
+        store.select(F.col("id").alias("key"), "user_locations")
+        .join(touched, "key", "left_semi")
+        .select("key", F.posexplode("user_locations").alias("pos", "loc"))
+    )
+    same_id = Window.partitionBy("key", F.col("loc").isNull(), F.col("loc.id")).orderBy("pos")
+    stored_entries = stored_entries.withColumn(
+        "rank", F.when(F.col("loc").isNotNull(), F.row_number().over(same_id))
+    )
 
     surviving_stored = (
         stored_entries.join(
@@ -130,8 +133,7 @@ def merge_profiles(store: DataFrame, users: DataFrame, locations: DataFrame) ->
         F.struct(F.lit(1).alias("g"), F.lit(None).cast("long").alias("p"), F.col("ord").alias("o"),
                  F.col("loc").alias("loc")).alias("e"),
     )
-    touched = removed.select("key").distinct()
-    entries = surviving_stored.join(touched, "key", "left_semi").unionByName(appended)
+    entries = surviving_stored.unionByName(appended)
     new_lists = entries.groupBy("key").agg(
         F.transform(F.array_sort(F.collect_list("e")), lambda e: e["loc"]).alias("_list"),
         F.max(F.col("e.o.timestamp")).alias("_loc_ts"),

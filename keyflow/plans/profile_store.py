@@ -15,10 +15,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.decode import META, classify_locations, classify_users
+from keyflow.functions.records import is_bad
+from keyflow.operators.asof import LOCATION_SIDE, USER_SIDE
+from keyflow.operators.decode import META
 from keyflow.operators.merge import merge_profiles
-from keyflow.plans.live import quarantine_rows, status_of
-from keyflow.schemas import LOCATION_FIELDS, LOCATIONS_TOPIC, USER_FIELDS, USERS_TOPIC
+from keyflow.plans.live import GOOD, classify_topics, quarantine_rows, stage_classified
+from keyflow.schemas import LOCATIONS_TOPIC, USER_FIELDS, USERS_TOPIC
+from keyflow.session import run_folder
 from keyflow.streaming.records_once import new_records
 
 PROFILE_COLUMNS = ("id", *USER_FIELDS[1:], "user_locations", "updated_at")
@@ -48,18 +51,20 @@ def read_version(spark: SparkSession, table: str, version: int | None = None) ->
     return spark.read.parquet(version_path(table, v))
 
 
-def classify_both(env: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Classified users and locations of one combined envelope frame (copies kept)."""
-    return (
-        classify_users(env.where(F.col("topic") == USERS_TOPIC)),
-        classify_locations(env.where(F.col("topic") == LOCATIONS_TOPIC)),
-    )
-
+def decode_once(spark: SparkSession, env: DataFrame, quarantine: str) -> tuple[DataFrame, DataFrame]:
+    """Good users and locations of one combined envelope frame, copies kept.
 
-def quarantine_once(cu: DataFrame, cl: DataFrame) -> DataFrame:
-    """Bad records of both topics, each record once."""
-    return quarantine_rows(cu).unionByName(quarantine_rows(cl)).dropDuplicates(
-        ["topic", "partition", "offset"]
+    Every payload is parsed once; the result is written, and the bad records go to
+    the folder ``quarantine``, each once.
+    """
+    rows = classify_topics(env.where(F.col("topic") == USERS_TOPIC), env.where(F.col("topic") == LOCATIONS_TOPIC))
+    raw = {c: F.when(is_bad(), F.col(c)) for c in ("old_key", "value_text")}  # only quarantine needs the payload
+    staged = stage_classified(spark, rows.drop("route").withColumns(raw), f"{run_folder(spark, 'merge')}/classified")
+    quarantine_rows(staged).dropDuplicates(["topic", "partition", "offset"]).write.mode("overwrite").parquet(quarantine)
+    good = staged.where(F.col("status") == GOOD)
+    return (
+        good.where(F.col("side") == USER_SIDE).select(*META, "key", "user.*"),
+        good.where(F.col("side") == LOCATION_SIDE).select(*META, "key", "loc.*"),
     )
 
 
@@ -76,11 +81,7 @@ def merge_into(
     ``base`` supplies that version's rows when they are not stored under
     ``table`` (the first merge of a table kept elsewhere).
     """
-    cu, cl = classify_both(env)
-    cu, cl = cu.withColumn("status", status_of()), cl.withColumn("status", status_of())
-    quarantine_once(cu, cl).write.mode("overwrite").parquet(f"{quarantine}/version={from_version + 1}")
-    users = cu.where(F.col("reason").isNull()).select(*META, "key", *USER_FIELDS)
-    locs = cl.where(F.col("reason").isNull()).select(*META, "key", *LOCATION_FIELDS)
+    users, locs = decode_once(spark, env, f"{quarantine}/version={from_version + 1}")
     current = base if base is not None else read_version(spark, table, from_version)
     merged = merge_profiles(current, users, locs)
     write_version(spark, merged, table, from_version + 1)
@@ -139,6 +140,15 @@ def current_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return _view_before(spark, folder, None)
 
 
+def profile_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change feed of :func:`start_merge_stream`: one row for each micro-batch and profile it touched.
+
+    ``old_updated_at`` is NULL for a profile that was new; a record that changed no value counts too.
+    """
+    changes = spark.read.parquet(f"{folder}/changes")
+    return changes.select(F.col("batch_id").cast("long").alias("batch"), "id", "old_updated_at", "new_updated_at")
+
+
 def start_merge_stream(
     env_stream: DataFrame,
     store: DataFrame,
@@ -155,7 +165,8 @@ def start_merge_stream(
     records, so batch ``N`` reads the current rows of the ids it touches
     (a semi-join the optimizer pushes below the newest-row aggregation),
     merges, and overwrites ``deltas/batch_id=N``; a replay after a restart
-    rewrites the same delta. Every ``compact_every`` batches the deltas are
+    rewrites the same delta. ``changes/batch_id=N`` lists the touched profiles with their
+    times before and after. Every ``compact_every`` batches the deltas are
     folded into a new base.
     """
     spark = env_stream.sparkSession
@@ -166,18 +177,18 @@ def start_merge_stream(
             store.select(*PROFILE_COLUMNS).write.parquet(f"{folder}/bases/batch_id=-1")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        cu, cl = classify_both(new_records(batch, f"{folder}/seen", batch_id))
-        cu, cl = cu.withColumn("status", status_of()), cl.withColumn("status", status_of())
-        quarantine_once(cu, cl).write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
-        users = cu.where(F.col("reason").isNull()).select(*META, "key", *USER_FIELDS)
-        locs = cl.where(F.col("reason").isNull()).select(*META, "key", *LOCATION_FIELDS)
+        records = new_records(batch, f"{folder}/seen", batch_id)
+        users, locs = decode_once(spark, records, f"{folder}/quarantine/batch_id={batch_id}")
         touched = users.select("key").unionByName(locs.select("key")).distinct()
         current = _view_before(spark, folder, batch_id).join(
             touched.withColumnRenamed("key", "id"), "id", "left_semi"
         )
-        merge_profiles(current, users, locs).select(*PROFILE_COLUMNS).write.mode("overwrite").parquet(
-            f"{folder}/deltas/batch_id={batch_id}"
-        )
+        delta = f"{folder}/deltas/batch_id={batch_id}"
+        merge_profiles(current, users, locs).select(*PROFILE_COLUMNS).write.mode("overwrite").parquet(delta)
+        # The delta holds just the profiles that a record was applied to.
+        before = current.select("id", F.col("updated_at").alias("old_updated_at"))
+        after = spark.read.parquet(delta).select("id", F.col("updated_at").alias("new_updated_at"))
+        after.join(before, "id", "left").write.mode("overwrite").parquet(f"{folder}/changes/batch_id={batch_id}")
         if (batch_id + 1) % compact_every == 0 and batch_id not in _ids_log(spark, folder):
             _view_before(spark, folder, batch_id + 1).write.mode("overwrite").parquet(
                 f"{folder}/bases/batch_id={batch_id}"

@@ -88,3 +88,20 @@ def test_refreshed_profiles_show_current_users(spark, scale):
             want[r.id] = {k: v for k, v in value.items() if v is not None}
     rows = pq.refresh_stale_profiles(spark, folder).collect()
     assert {r.key: json.loads(r.value) for r in rows} == want and len(rows) == len(want) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reconciled_records_are_those_that_differ(spark, scale):
+    folder = data_dir(scale)
+    joined, _ = bf.replay(folder)
+    expected = Counter((*r[3:8], (r[8:],)) for r in joined)
+
+    def record(r):
+        places = None if r.user_locations is None else tuple(p and tuple(p) for p in r.user_locations)
+        return r.key, r.id, r.first_name, r.last_name, r.user_address, places
+
+    published = Counter(map(record, pq.ingest_profile_records(spark, folder).collect()))  # tested elsewhere
+    want = {x: (expected[x], published[x]) for x in expected | published if expected[x] != published[x]}
+    rows = pq.reconcile_published_records(spark, folder).collect()
+    assert {record(r): (r.expected, r.published) for r in rows} == want
+    assert len(rows) == len(want)

@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm import (
+    collocations,
     decontaminate,
+    language_id,
+    lexical_search,
     lm_scoring,
     mixing,
     personal_data,
@@ -188,3 +191,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.join(table, F.col("source").eqNullSafe(F.col("s"))).select(
         "doc_id", "size", "source_size", "target", (F.size("copies") * F.col("size")).alias("taken")
     )
+
+
+def languages_by_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a third is held out of training."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
+    held_out = in_fold("doc_id", 3, 1)
+    tagger = language_id.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.predict_language(docs, tagger).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.language").alias("lang_pred"), "p.score")
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    return lexical_search.top_documents(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language of the documents."""
+    found = collocations.collocations(read_table(spark, folder, "documents", "text", "lang"))
+    return found.withColumnsRenamed({"group": "lang", "f": "a", "total": "n"}).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score"
+    )

@@ -25,6 +25,7 @@ from keyflow.functions.text import (
     field,
     is_malformed,
     is_nested,
+    long_numbers_as_text,
     parse_variant,
     scalar_text,
     starts_object,
@@ -39,18 +40,33 @@ NO_KEY = "no_key"
 NOT_TEXT = "not_text"
 
 
+def unreadable_bytes() -> Column:
+    """``raw``: an envelope's key and value bytes where either is not UTF-8, else NULL."""
+    readable = [F.coalesce(F.is_valid_utf8(F.col(c).cast("string")), F.lit(True)) for c in ("key", "value")]
+    return F.when(~(readable[0] & readable[1]), F.struct("key", "value")).alias("raw")
+
+
+def raw_record(key: str = "old_key") -> list[Column]:
+    """``key`` and ``value`` of a classified record as the bytes that arrived."""
+    return [
+        F.when(F.col("raw").isNull(), F.col(text).cast("binary")).otherwise(F.col(f"raw.{name}")).alias(name)
+        for name, text in (("key", key), ("value", "value_text"))
+    ]
+
+
 def decode_flat(
     env: DataFrame,
     fields: tuple[str, ...],
     key_field: str,
     *,
     null_is_tombstone: bool,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Classify and decode every envelope row of one topic.
 
-    Returns the envelope's ``topic, partition, offset, timestamp``, the
-    producer key and raw value as text (``old_key``, ``value_text``), a
-    ``reason`` (NULL for a good record, ``tombstone`` for a NULL location
+    Returns the envelope's ``topic, partition, offset, timestamp`` and the columns
+    named in ``keep``, the producer key and raw value as text (``old_key``,
+    ``value_text``), their bytes where these are not UTF-8 (``raw``), a ``reason`` (NULL for a good record, ``tombstone`` for a NULL location
     value, else the bad-record reason), the new ``key`` and each field as text.
     Rows are not deduplicated here.
     """
@@ -59,10 +75,12 @@ def decode_flat(
         "partition",
         "offset",
         "timestamp",
+        *keep,
         utf8_text("key").alias("old_key"),
         utf8_text("value").alias("value_text"),
+        unreadable_bytes(),
     )
-    parsed = evaluate_once(staged, parse_variant(F.col("value_text")), "_v")
+    parsed = evaluate_once(staged, parse_variant(long_numbers_as_text(F.col("value_text"))), "_v")
     text = F.col("value_text")
     v = F.col("_v")
     members = {f: field(v, f) for f in fields}
@@ -90,8 +108,10 @@ def decode_flat(
         "partition",
         "offset",
         "timestamp",
+        *keep,
         "old_key",
         "value_text",
+        "raw",
         F.col("_d.reason").alias("reason"),
         F.when(good, F.col("_d.key")).alias("key"),
         *[F.when(good, F.col(f"_d.{f}")).alias(f) for f in fields],

@@ -31,11 +31,13 @@ def parse_variant(text: Column) -> Column:
     NULL when the text is not exactly one valid JSON value, or when any object in
     it repeats a name, because VARIANT objects cannot hold two equal names. The
     parser stops after the first value, so the text is read as the first of two
-    list elements: anything after it then breaks the list.
+    list elements. The second is a hash of the text, so no text can close the list itself.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "variant", LENIENT_JSON)
+    seal = F.xxhash64(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")), "variant", LENIENT_JSON)
     elements = F.array(F.try_variant_get(pair, "$", "array<variant>"))
-    return F.get(F.get(F.filter(elements, lambda e: F.size(e) == 2), F.lit(0)), F.lit(0))
+    whole = F.filter(elements, lambda e: (F.size(e) == 2) & (F.try_variant_get(F.get(e, F.lit(1)), "$", "bigint") == seal))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -51,17 +53,17 @@ def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
 def parse_whole(text: Column, kind: str) -> Column:
     """Parse JSON text as one value of SQL type ``kind``; NULL unless it is exactly that.
 
-    The text is read as a member of an object whose last member must follow it, so
-    nothing can stand after the value.
+    The text is read as a member of an object whose last member, a hash of the text,
+    must follow it, so nothing can stand after the value.
     """
+    seal = F.xxhash64(text)
     probe = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')),
-        f"value {kind}, end INT, {_CORRUPT} STRING",
+        F.concat(F.lit('{"value":'), text, F.lit(',"end":'), seal.cast("string"), F.lit("}")),
+        f"value {kind}, end BIGINT, {_CORRUPT} STRING",
         {**LENIENT_JSON, "columnNameOfCorruptRecord": _CORRUPT},
     )
-    return F.get(
-        F.transform(F.array(probe), lambda p: F.when(p[_CORRUPT].isNull() & p["end"].isNotNull(), p["value"])), F.lit(0)
-    )
+    whole = F.transform(F.array(probe), lambda p: F.when(p[_CORRUPT].isNull() & (p["end"] == seal), p["value"]))
+    return F.get(whole, F.lit(0))
 
 
 def is_malformed(text: Column) -> Column:
@@ -74,10 +76,10 @@ def is_malformed(text: Column) -> Column:
 
 
 # A bare number that is a member of an object or array, after everything before it.
-_NUMBER = (
-    r"""\G((?:[^"'\w$\-]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[A-Za-z_$][\w$]*+)*+)"""
-    r"""(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+\-]?\d++)?+)(?=\s*[,}\]])"""
-)
+_BEFORE = r"""\G((?:[^"'\w$\-]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[A-Za-z_$][\w$]*+)*+)"""
+_NUMBER = _BEFORE + r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+\-]?\d++)?+)(?=\s*[,}\]])"
+# The same without an exponent, the zeros that end its fraction left out of the second group.
+_TRIMMED_NUMBER = _BEFORE + r"(-?(?:0|[1-9]\d*+)(?:\.\d*[1-9])?)\.?0*(?=\s*[,}\]])"
 
 
 def numbers_as_text(text: Column) -> Column:
@@ -85,6 +87,15 @@ def numbers_as_text(text: Column) -> Column:
     return F.regexp_replace(text, _NUMBER, '$1"$2"')
 
 
+def long_numbers_as_text(text: Column) -> Column:
+    """JSON text whose numbers are quoted if one is too long for a VARIANT to keep its digits.
+
+    Zeros that end a fraction are left out, as :func:`scalar_text` does for other numbers.
+    """
+    quoted = F.regexp_replace(text, _TRIMMED_NUMBER, '$1"$2"')
+    return F.when(text.rlike(r"[0-9][0-9.]{37}"), quoted).otherwise(text)
+
+
 def starts_object(text: Column) -> Column:
     """True when the first non-blank character is an opening brace."""
     return text.rlike(r"^\s*\{")

@@ -4,7 +4,8 @@ Each location meets the user record of its key that was current at that
 point: the latest user earlier in the order ``(timestamp, users before
 locations, partition, offset)``. A location with no earlier user is dropped
 (kept aside by :func:`unmatched_locations`); a later user never changes an
-earlier row.
+earlier row. Where timestamps can go backwards, callers may name another time column
+to order by, such as the arrival time (:mod:`keyflow.operators.arrival`).
 
 Plan: both inputs are tagged and unioned, then one hash exchange on the key
 and one sorted window compute a running ``last(user, ignorenulls)``. Hot
@@ -27,11 +28,12 @@ USER_SIDE = 0
 LOCATION_SIDE = 1
 
 
-def tag_union(users: DataFrame, locations: DataFrame, *, key: str = "key") -> DataFrame:
-    """One row per input record: ``key, timestamp, side, partition, offset, user, loc``."""
+def tag_union(users: DataFrame, locations: DataFrame, *, key: str = "key", time: str = "timestamp") -> DataFrame:
+    """One row per input record: ``key, timestamp, side, partition, offset, user, loc`` and another ``time`` column."""
+    times = list(dict.fromkeys(["timestamp", time]))
     u = users.select(
         F.col(key).alias("key"),
-        "timestamp",
+        *times,
         F.lit(USER_SIDE).alias("side"),
         "partition",
         "offset",
@@ -40,7 +42,7 @@ def tag_union(users: DataFrame, locations: DataFrame, *, key: str = "key") -> Da
     )
     loc = locations.select(
         F.col(key).alias("key"),
-        "timestamp",
+        *times,
         F.lit(LOCATION_SIDE).alias("side"),
         "partition",
         "offset",
@@ -50,12 +52,12 @@ def tag_union(users: DataFrame, locations: DataFrame, *, key: str = "key") -> Da
     return u.unionByName(loc)
 
 
-def _slice_carry(rows: DataFrame, hot: DataFrame, route: str) -> DataFrame:
+def _slice_carry(rows: DataFrame, hot: DataFrame, route: str, time: str) -> DataFrame:
     """For each slice of each hot key: the last user of all earlier slices.
 
     Also whether the key has any user at all. Size: one row per hot slice.
     """
-    order = F.struct("timestamp", "side", "partition", "offset")
+    order = F.struct(time, "side", "partition", "offset")
     last_in_slice = (
         rows.where(F.col(HOT) & (F.col("side") == USER_SIDE))
         .groupBy(F.col(route).alias("key"), SLICE)
@@ -77,6 +79,7 @@ def replay_users(
     *,
     route: str = "key",
     hot: DataFrame | None = None,
+    time: str = "timestamp",
     with_user_presence: bool = False,
 ) -> DataFrame:
     """Replay records of both sides in order and attach the current user.
@@ -84,18 +87,18 @@ def replay_users(
     ``rows`` holds ``route`` (the partitioning key: the user key for good
     records), ``timestamp, side, partition, offset`` and ``user`` (a struct
     for good user records, else NULL), plus any other columns, which are
-    kept. Returns every distinct record once (copies dropped) with ``_user``,
+    kept. ``time`` names the column that orders them. Returns every distinct record once (copies dropped) with ``_user``,
     the latest user at or before it, and optionally ``_key_has_user``.
     """
     hot = effective(hot)
-    rows = add_slices(rows, hot, key=route)
+    rows = add_slices(rows, hot, key=route, ts=time)
     if hot is not None:
-        rows = rows.join(_slice_carry(rows, hot, route), [route, SLICE], "left")
+        rows = rows.join(_slice_carry(rows, hot, route, time), [route, SLICE], "left")
     else:
         rows = rows.withColumn("_carry", F.lit(None).cast(USER)).withColumn(
             "_hot_has_user", F.lit(None).cast("boolean")
         )
-    w = Window.partitionBy(route, SLICE).orderBy("timestamp", "side", "partition", "offset")
+    w = Window.partitionBy(route, SLICE).orderBy(time, "side", "partition", "offset")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ident = F.struct("side", "partition", "offset")
     rows = rows.withColumn("_prev", F.lag(ident).over(w)).withColumn(
@@ -117,6 +120,7 @@ def as_of_matches(
     *,
     key: str = "key",
     hot: DataFrame | None = None,
+    time: str = "timestamp",
     with_user_presence: bool = False,
 ) -> DataFrame:
     """Every distinct location record with ``_user``, its matched user struct or NULL.
@@ -124,8 +128,8 @@ def as_of_matches(
     With ``with_user_presence`` also ``_key_has_user``: whether any user
     record of the key exists anywhere in the order.
     """
-    rows = tag_union(users, locations, key=key)
-    replayed = replay_users(rows, hot=hot, with_user_presence=with_user_presence)
+    rows = tag_union(users, locations, key=key, time=time)
+    replayed = replay_users(rows, hot=hot, time=time, with_user_presence=with_user_presence)
     return replayed.where(F.col("side") == LOCATION_SIDE)
 
 
@@ -135,14 +139,15 @@ def point_in_time_join(
     *,
     key: str = "key",
     hot: DataFrame | None = None,
+    time: str = "timestamp",
 ) -> DataFrame:
-    """Locations joined to the user version current at that point.
+    """Locations joined to the user version current at that point, in the order of the column ``time``.
 
     Columns: the location's ``partition, offset, timestamp``; ``key``; the
     user's ``id, first_name, last_name, user_address``; the location's
     ``location_id, lat, lng, user_id``.
     """
-    m = as_of_matches(users, locations, key=key, hot=hot)
+    m = as_of_matches(users, locations, key=key, hot=hot, time=time)
     return m.where(F.col("_user").isNotNull()).select(
         "partition",
         "offset",

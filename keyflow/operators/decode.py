@@ -30,27 +30,27 @@ def _once(rows: DataFrame, *cols) -> DataFrame:
     return rows.select("topic", *cols).dropDuplicates(RECORD_ID)
 
 
-def classify_users(env: DataFrame) -> DataFrame:
+def classify_users(env: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every user record with its ``reason`` (NULL when good), key and fields."""
-    return decode_flat(env, USER_FIELDS, "id", null_is_tombstone=False)
+    return decode_flat(env, USER_FIELDS, "id", null_is_tombstone=False, keep=keep)
 
 
-def classify_locations(env: DataFrame) -> DataFrame:
+def classify_locations(env: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every location record with its ``reason``; NULL values are tombstones."""
-    return decode_flat(env, LOCATION_FIELDS, "user_id", null_is_tombstone=True)
+    return decode_flat(env, LOCATION_FIELDS, "user_id", null_is_tombstone=True, keep=keep)
 
 
-def decode_users(env: DataFrame, *, dedupe: bool = True) -> DataFrame:
-    """Good user records: ``partition, offset, timestamp, key`` and the user fields."""
-    good = classify_users(ensure_parallelism(env)).where(is_good())
-    cols = [*META, "key", *USER_FIELDS]
+def decode_users(env: DataFrame, *, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Good user records: ``partition, offset, timestamp``, columns to ``keep``, ``key`` and the user fields."""
+    good = classify_users(ensure_parallelism(env), keep).where(is_good())
+    cols = [*META, *keep, "key", *USER_FIELDS]
     return _once(good, *cols).select(*cols) if dedupe else good.select(*cols)
 
 
-def decode_locations(env: DataFrame, *, dedupe: bool = True) -> DataFrame:
-    """Good location records: ``partition, offset, timestamp, key`` and the location fields."""
-    good = classify_locations(ensure_parallelism(env)).where(is_good())
-    cols = [*META, "key", *LOCATION_FIELDS]
+def decode_locations(env: DataFrame, *, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Good location records: ``partition, offset, timestamp``, columns to ``keep``, ``key`` and the location fields."""
+    good = classify_locations(ensure_parallelism(env), keep).where(is_good())
+    cols = [*META, *keep, "key", *LOCATION_FIELDS]
     return _once(good, *cols).select(*cols) if dedupe else good.select(*cols)
 
 

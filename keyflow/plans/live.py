@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.encode import json_text
-from keyflow.functions.records import TOMBSTONE
+from keyflow.functions.records import TOMBSTONE, raw_record
 from keyflow.functions.text import utf8_text
 from keyflow.operators.asof import LOCATION_SIDE, USER_SIDE, replay_users
 from keyflow.operators.decode import (
@@ -40,9 +40,9 @@ from keyflow.operators.decode import (
     decode_users,
 )
 from keyflow.operators.interval import DEFAULT_WINDOW, concat_payloads, interval_pairs
-from keyflow.operators.skew import DEFAULT_ROWS_PER_SPLIT, either, heavy_keys
+from keyflow.operators.skew import DEFAULT_ROWS_PER_SPLIT, either, frequent_keys, heavy_keys
 from keyflow.schemas import LOCATION, LOCATION_FIELDS, PROFILES_TOPIC, USER, USER_FIELDS
-from keyflow.session import materialize
+from keyflow.session import materialize, write_table
 from keyflow.sources.topics import (
     dedupe,
     ensure_parallelism,
@@ -63,14 +63,13 @@ def status_of(reason_col: str = "reason"):
     )
 
 
-def stage_classified(spark: SparkSession, classified: DataFrame, folder: str) -> DataFrame:
+def stage_classified(classified: DataFrame, folder: str) -> DataFrame:
     """Write classified records once, partitioned by status, and read them back.
 
     Later steps read only the status and columns they need, and the written
     table cuts the lineage: a lost executor never re-parses the payloads.
     """
-    classified.withColumn("status", status_of()).write.partitionBy("status").parquet(folder)
-    return spark.read.parquet(folder)
+    return write_table(classified.withColumn("status", status_of()), folder, "status")
 
 
 def quarantine_rows(staged: DataFrame) -> DataFrame:
@@ -78,8 +77,7 @@ def quarantine_rows(staged: DataFrame) -> DataFrame:
         "topic",
         "partition",
         "offset",
-        F.col("old_key").alias("key"),
-        F.col("value_text").alias("value"),
+        *raw_record(),
         "reason",
     )
 
@@ -159,13 +157,13 @@ def detect_hot_keys(
     """Hot user keys of the given topics, as a written table.
 
     Nearly all records carry the user id as producer key, so the narrow key and
-    time columns are counted over every file, whichever partition a user lives in.
+    time columns of every file are sketched, whichever partition a user lives in.
     Payload ids that are spread over many producer keys (such as a JSON null) occur
     everywhere; for these a row sample of a few files is decoded too.
     """
     envs = [e for e in (users_env, locations_env) if e is not None]
     narrow = [e.where("key is not null").select(utf8_text("key").alias("key"), "timestamp") for e in envs]
-    counted = heavy_keys(reduce(DataFrame.unionByName, narrow), rows_per_split=rows_per_split, input_fraction=1.0)
+    counted = frequent_keys(reduce(DataFrame.unionByName, narrow), rows_per_split=rows_per_split)
 
     samples = [sample_files(e, file_fraction) for e in envs]
     files = min(f for _, f in samples)
@@ -194,7 +192,7 @@ def classify_topics(users_env: DataFrame, locations_env: DataFrame) -> DataFrame
         loc = F.struct(*LOCATION_FIELDS) if side == LOCATION_SIDE else None
         return c.select(
             "topic", "partition", "offset", "timestamp", F.lit(side).alias("side"),
-            "old_key", "value_text", "reason", "key",
+            "old_key", "value_text", "raw", "reason", "key",
             (F.when(good, user) if user is not None else F.lit(None).cast(USER)).alias("user"),
             (F.when(good, loc) if loc is not None else F.lit(None).cast(LOCATION)).alias("loc"),
         )
@@ -228,10 +226,7 @@ def run_enrich_locations(
     if hot is None:
         hot = detect_hot_keys(users_env, locations_env, rows_per_split=rows_per_split)
     replayed = replay_users(classify_topics(users_env, locations_env), route="route", hot=hot)
-    replayed.withColumn("status", status_of()).drop("route", "user").write.partitionBy("status").parquet(
-        out.path("staged")
-    )
-    staged = spark.read.parquet(out.path("staged"))
+    staged = write_table(replayed.withColumn("status", status_of()).drop("route", "user"), out.path("staged"), "status")
 
     quarantine_rows(staged).write.parquet(out.quarantine)
     side_of = F.when(F.col("side") == USER_SIDE, F.lit("users")).otherwise(F.lit("locations"))
@@ -252,7 +247,7 @@ def run_enrich_locations(
         F.col("old_key").alias("key"),
         F.col("value_text").alias("value"),
     )
-    raw.unionByName(published).write.partitionBy("stage").parquet(out.audit)
+    write_table(raw.unionByName(published), out.audit, "stage")
     return out
 
 
@@ -301,5 +296,5 @@ def run_window_join(
 
     joined = written.select(F.lit("joined").alias("stage"), "key", "value")
     audit = raw(users_env, "users_in").unionByName(raw(locations_env, "locations_in")).unionByName(joined)
-    audit.write.partitionBy("stage").parquet(out.audit)
+    write_table(audit, out.audit, "stage")
     return out

@@ -58,8 +58,8 @@ def decode_once(spark: SparkSession, env: DataFrame, quarantine: str) -> tuple[D
     the folder ``quarantine``, each once.
     """
     rows = classify_topics(env.where(F.col("topic") == USERS_TOPIC), env.where(F.col("topic") == LOCATIONS_TOPIC))
-    raw = {c: F.when(is_bad(), F.col(c)) for c in ("old_key", "value_text")}  # only quarantine needs the payload
-    staged = stage_classified(spark, rows.drop("route").withColumns(raw), f"{run_folder(spark, 'merge')}/classified")
+    raw = {c: F.when(is_bad(), F.col(c)) for c in ("old_key", "value_text", "raw")}  # only quarantine needs the payload
+    staged = stage_classified(rows.drop("route").withColumns(raw), f"{run_folder(spark, 'merge')}/classified")
     quarantine_rows(staged).dropDuplicates(["topic", "partition", "offset"]).write.mode("overwrite").parquet(quarantine)
     good = staged.where(F.col("status") == GOOD)
     return (
@@ -177,7 +177,7 @@ def start_merge_stream(
             store.select(*PROFILE_COLUMNS).write.parquet(f"{folder}/bases/batch_id=-1")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        records = new_records(batch, f"{folder}/seen", batch_id)
+        records = new_records(batch, f"{folder}/taken", batch_id)
         users, locs = decode_once(spark, records, f"{folder}/quarantine/batch_id={batch_id}")
         touched = users.select("key").unionByName(locs.select("key")).distinct()
         current = _view_before(spark, folder, batch_id).join(

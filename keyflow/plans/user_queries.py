@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import asof, latest, places
+from keyflow.operators.arrival import ARRIVED, with_arrival_time
 from keyflow.operators.decode import decode_locations, decode_users
 from keyflow.operators.interval import concat_payloads as concat_pairs
 from keyflow.operators.interval import interval_left_join as interval_join
 from keyflow.operators.interval import interval_pairs
+from keyflow.operators.map_tiles import visit_tiles
 from keyflow.plans.live import detect_hot_keys, run_enrich_locations, run_window_join, users_data_records
 from keyflow.schemas import PROFILES_TOPIC, USER_FIELDS
-from keyflow.session import run_folder
+from keyflow.session import materialize, run_folder, write_table
 from keyflow.sources.topics import read_table, to_records, write_folder
 
 # Moment of the snapshot served by ``users_as_of``.
@@ -68,6 +70,55 @@ def unmatched_locations(spark: SparkSession, folder: str) -> DataFrame:
     return asof.unmatched_locations(users, locs, hot=hot)
 
 
+def _by_arrival(spark: SparkSession, folder: str):
+    """Decoded users and locations with their arrival times, copies kept, and hot keys."""
+    envs = [read_table(spark, folder, t) for t in ("user_records", "location_records")]
+    users, locs = (
+        decode(with_arrival_time(env), dedupe=False, keep=(ARRIVED,))
+        for decode, env in zip((decode_users, decode_locations), envs, strict=True)
+    )
+    return users, locs, detect_hot_keys(*envs)
+
+
+def _publish(spark: SparkSession, records: DataFrame, job: str) -> DataFrame:
+    """Write ``users-data`` records to the topic folder of a run; returns them as written, other columns included."""
+    out = run_folder(spark, job)
+    written = write_table(records, f"{out}/records")
+    write_folder(to_records(written, PROFILES_TOPIC), f"{out}/{PROFILES_TOPIC}")
+    return written
+
+
+def enrich_locations_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """The live job's records when users and locations meet in the order in which they arrived.
+
+    This is what the live job publishes where timestamps go backwards: it takes
+    records as they come, whatever their time.
+    """
+    users, locs, hot = _by_arrival(spark, folder)
+    joined = asof.point_in_time_join(users, locs, hot=hot, time=ARRIVED)
+    records = _publish(spark, users_data_records(joined, "partition", "offset"), "enrich-by-arrival")
+    return records.select("partition", "offset", "key", "value", "timestamp")
+
+
+def correct_late_enrichments(spark: SparkSession, folder: str) -> DataFrame:
+    """Records to publish again because late records gave a location the wrong user version, or none.
+
+    Both orders are replayed over the same decoded records. ``published`` is what the
+    arrival order gave, NULL where it gave nothing.
+    """
+    users, locs, hot = _by_arrival(spark, folder)
+    users, locs = materialize(users, "users"), materialize(locs, "locations")
+    due = asof.point_in_time_join(users, locs, hot=hot)
+    sent = asof.point_in_time_join(users, locs, hot=hot, time=ARRIVED)
+    shown = F.struct(*USER_FIELDS).alias("shown")
+    sent = users_data_records(sent.withColumn("shown", shown), "partition", "offset", "shown")
+    sent = sent.select("partition", "offset", "shown", F.col("value").alias("published"))
+    both = due.join(sent, ["partition", "offset"], "left")
+    wrong = both.where(F.col("published").isNull() | ~F.struct(*USER_FIELDS).eqNullSafe(F.col("shown")))
+    records = _publish(spark, users_data_records(wrong, "partition", "offset", "published"), "correct-late")
+    return records.select("partition", "offset", "key", "value", "timestamp", "published")
+
+
 def nest_location(spark: SparkSession, folder: str) -> DataFrame:
     """The users-data record of each joined location, one location per list."""
     j = point_in_time_join(spark, folder)
@@ -80,6 +131,11 @@ def collect_locations(spark: SparkSession, folder: str) -> DataFrame:
     return places.collect_locations(_locations(spark, folder, dedupe=False))
 
 
+def visit_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and visitors per web map tile at every zoom level."""
+    return visit_tiles(_locations(spark, folder))
+
+
 def place_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per user and place, each location record counted once."""
     return places.place_visit_counts(_locations(spark, folder))
@@ -125,7 +181,7 @@ def audit_tap(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "location_records"),
         run_folder(spark, "audit-tap"),
     )
-    return spark.read.parquet(out.audit).select("stage", "key", "value")
+    return spark.read.schema("stage string, key string, value string").parquet(out.audit)
 
 
 def interval_left_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,9 +224,4 @@ def backfill_lost_locations(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "timestamp", "key", "first.*",
         F.col("loc.id").alias("location_id"), "loc.lat", "loc.lng", "loc.user_id",
     )
-    records = users_data_records(rows, "partition", "offset")
-    out = run_folder(spark, "backfill")
-    records.write.parquet(f"{out}/records")
-    written = spark.read.parquet(f"{out}/records")
-    write_folder(to_records(written, PROFILES_TOPIC), f"{out}/{PROFILES_TOPIC}")
-    return written.select("partition", "offset", "key", "value", "timestamp")
+    return _publish(spark, users_data_records(rows, "partition", "offset"), "backfill").select("partition", "offset", "key", "value", "timestamp")

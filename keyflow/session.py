@@ -113,6 +113,16 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as Parquet and read it back.
+
+    It is read with its known schema: a partitioned table without rows has no
+    files that could tell it.
+    """
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
@@ -120,7 +130,4 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     it is computed exactly once, and later stages (and retries after a lost
     executor) start from the written files instead of the full lineage.
     """
-    spark = df.sparkSession
-    path = f"{run_folder(spark, 'tables')}/{name}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return write_table(df, f"{run_folder(df.sparkSession, 'tables')}/{name}")

@@ -145,6 +145,7 @@ def web_archive_captures(spark: SparkSession, folder: str) -> DataFrame:
         F.col("page_id").alias("first_id"),
         F.struct("payload_bytes", "payload_digest").alias("stored"),
     ).dropDuplicates(["refers_to"])  # a repeated page is stored twice under one identifier
+    answers = materialize(answers, "answers")  # apart from the join, which then can split a payload with many revisits
     own = F.struct("payload_bytes", "payload_digest")
     return (
         captures.join(answers, "refers_to", "left")
@@ -153,7 +154,6 @@ def web_archive_captures(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-UNWANTED_SITES = r"(^|[.-])(spam|casino|bets|ads|porn|pills)([.-]|$)"
 SITE_RULES = {
     "com/": "allow",
     "example.com/en/": "block",
@@ -164,12 +164,17 @@ SITE_RULES = {
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page: by its longest site rule, else by the list of unwanted hosts."""
-    pages = read_table(spark, folder, "pages", "page_id", "url")
+    """Allow or block every page: by its longest site rule, else by the list of poor hosts.
+
+    A host is poor if at least half of its pages fail the rules of text quality.
+    """
+    pages = read_table(spark, folder, "pages", "page_id", "url", "html")
     host, path = url_filter.url_parts("url")
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    unwanted = parts.where(F.col("host").rlike(UNWANTED_SITES)).select(F.col("host").alias("key")).distinct()
-    marked = url_filter.mark_listed(parts, "host", unwanted)
+    measures = quality_rules.text_measures(url_filter.visible_text("html"))
+    measured = pages.select(host.alias("host"), measures.alias("m"))
+    poor = url_filter.keys_that_mostly(measured, "host", ~quality_rules.passes(F.col("m")))
+    marked = url_filter.mark_listed(parts, "host", poor)
     rule = url_filter.matching_rule(F.col("host"), F.col("path"), list(SITE_RULES))
     by_rule = F.create_map(*(F.lit(x) for pair in SITE_RULES.items() for x in pair))
     return marked.withColumn("rule", rule).select(

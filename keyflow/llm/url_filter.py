@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,26 +72,22 @@ def _shifted_down(word: Column, bit: Column) -> Column:
     return F.call_function("shiftrightunsigned", word, F.pmod(bit, F.lit(64)).cast("int"))
 
 
-def build_cascade(keys: DataFrame, *, most_bytes: int = 4_000_000) -> Cascade | None:
+def build_cascade(keys: DataFrame) -> Cascade:
     """Build a cascade over all keys of a corpus.
 
     ``keys`` holds each ``key`` once, with ``listed``. NULL keys are ignored. The first
     filter lets through about as many unlisted keys as there are listed ones, the
     others half. Their bits are combined on the executors; only finished filters
-    reach the driver. Returns None if they would take more than ``most_bytes``; the
-    list then is too long to send to every task and should be joined.
+    reach the driver.
     """
     keys = keys.where("key is not null")
     counts = keys.agg(F.count_if("listed"), F.count("*")).first()
     wanted, others = counts[0], counts[1] - counts[0]
-    cascade, used = Cascade(), 0
+    cascade = Cascade()
     while wanted:
         level = len(cascade.levels)
         chance = min(0.5, max(wanted / others, 1e-6)) if level == 0 and others else 0.5
         size = 64 * math.ceil(wanted * -math.log(chance) / math.log(2) ** 2 / 64)
-        used += size // 8
-        if used > most_bytes:
-            return None
         hashes = max(1, round(-math.log2(chance)))
         earlier = F.lit(True)
         for i in range(level):
@@ -110,18 +107,42 @@ def build_cascade(keys: DataFrame, *, most_bytes: int = 4_000_000) -> Cascade |
     return cascade
 
 
-def mark_listed(pages: DataFrame, key: str, listed: DataFrame, name: str = "listed") -> DataFrame:
+_BYTES_A_KEY = 4  # of a cascade over a million times as many keys as are listed
+
+
+def mark_listed(
+    pages: DataFrame, key: str, listed: DataFrame, name: str = "listed", *, most_bytes: int = 4_000_000
+) -> DataFrame:
     """Add ``name``: whether the page's ``key`` is in the column ``key`` of ``listed``.
 
-    Uses a cascade over all keys of both tables, or a join when the list is too long
-    for one. NULL and empty keys are not listed.
+    Uses a cascade over all keys of both tables. A list whose filters would take more than
+    ``most_bytes`` is cut by hash into parts with a cascade each, and every page is
+    checked against the one of its key, so tasks never hold more. NULL and empty keys are not listed.
     """
     own = listed.select(F.col("key")).where("key <> ''").distinct()
     universe = pages.select(F.col(key).alias("key"), F.lit(False).alias("listed"))
     keys = universe.union(own.select("key", F.lit(True))).groupBy("key").agg(F.bool_or("listed").alias("listed"))
-    cascade = build_cascade(materialize(keys, "keys"))  # read once a level
-    if cascade is None:
-        found = own.select(F.col("key").alias("_key"), F.lit(True).alias("_found"))
-        joined = pages.join(found, F.col(key) == F.col("_key"), "left")
-        return joined.withColumn(name, F.coalesce("_found", F.lit(False))).drop("_key", "_found")
-    return pages.withColumn(name, F.coalesce(cascade.contains(F.col(key)) & F.col(key).isNotNull(), F.lit(False)))
+    keys = materialize(keys, "keys")  # read once a level
+    parts = max(1, math.ceil(keys.where("listed").count() * _BYTES_A_KEY / most_bytes))
+
+    def part(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column), F.lit("part")), F.lit(parts))
+
+    marked = []
+    for number in range(parts):
+        cascade = build_cascade(keys.where(part("key") == number))
+        found = F.coalesce(cascade.contains(F.col(key)) & F.col(key).isNotNull(), F.lit(False))
+        marked.append(pages.where(part(key) == number).withColumn(name, found))
+    return reduce(DataFrame.unionByName, marked)
+
+
+def visible_text(html: str | Column) -> Column:
+    """Text of a web page without scripts, styles and tags; NULL counts as empty."""
+    html = F.coalesce(F.col(html) if isinstance(html, str) else html, F.lit(""))
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*+>", " ")
+
+
+def keys_that_mostly(pages: DataFrame, key: str, holds: Column, *, share: float = 0.5) -> DataFrame:
+    """Column ``key`` with the keys for which ``holds`` is true on at least ``share`` of their pages."""
+    counts = pages.groupBy(F.col(key).alias("key")).agg(F.count_if(holds).alias("held"), F.count("*").alias("pages"))
+    return counts.where(F.col("held") >= F.lit(share) * F.col("pages")).select("key")

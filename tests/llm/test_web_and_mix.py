@@ -11,7 +11,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.llm import mixing, url_filter, warc
+from keyflow.llm import mixing, quality_rules, url_filter, warc
 from keyflow.llm.queries import web_archive_captures
 
 
@@ -92,20 +92,30 @@ def test_url_parts_and_rules(spark):
     assert {r.url: (r.h, r.p, r.r) for r in rows} == urls
 
 
-@pytest.mark.parametrize("most_bytes", [4_000_000, 10])
-def test_list_membership_is_exact(spark, monkeypatch, most_bytes):
-    build = url_filter.build_cascade
-    monkeypatch.setattr(url_filter, "build_cascade", lambda keys: build(keys, most_bytes=most_bytes))
+@pytest.mark.parametrize("most_bytes", [4_000_000, 500])
+def test_list_membership_is_exact(spark, most_bytes):
     keys = [f"host{i}.example" for i in range(3000)] + [None, "", "host1.example"]
     listed = {f"host{i}.example" for i in range(0, 3000, 7)} | {"elsewhere.example"}
     pages = spark.createDataFrame([(k, "clash") for k in keys], "host string, key string")
     own = spark.createDataFrame([(k,) for k in listed] + [(None,), ("",)], "key string")
-    got = url_filter.mark_listed(pages, "host", own).collect()
+    got = url_filter.mark_listed(pages, "host", own, most_bytes=most_bytes).collect()
     assert Counter((r.host, r.listed) for r in got) == Counter((k, k in listed) for k in keys)
     nothing = url_filter.mark_listed(pages, "host", own.limit(0))
     assert nothing.where("listed").count() == 0
 
 
+def test_poor_hosts_are_known_by_their_pages(spark):
+    """No host name tells which hosts are listed."""
+    good = "<p>" + "the sea is calm and it is warm in the sun\n" + "</p>"
+    bad = "<script>the and of</script><p>XX ## %% XX ## %% $$</p>"
+    rows = [("a", good), ("a", good), ("a", bad), ("b", bad), ("b", good), ("c", bad), ("d", None), (None, bad)]
+    pages = spark.createDataFrame([(*r, "clash") for r in rows], "host string, html string, m string")
+    text = url_filter.visible_text("html")
+    assert pages.select(text.alias("t")).where("t like '%and of%'").count() == 0
+    fails = ~quality_rules.passes(quality_rules.text_measures(text))
+    assert {r.key for r in url_filter.keys_that_mostly(pages, "host", fails).collect()} == {"b", "c", None}
+
+
 def test_quotas_reshare_what_full_sources_leave():
     assert mixing.quotas([100, 100, 100], [3, 1, 2], 450) == pytest.approx([200, 250 / 3, 500 / 3])
     assert mixing.quotas([1, 100], [1, 1], 1000) == [2, 200]

@@ -160,21 +160,23 @@ def fit(
     text: str = "text",
     language: str = "lang",
     sample: int = 100,
+    sample_rows: int = 20_000,
     sample_bytes: int = 16_000_000,
     train_window: int = 48,
 ) -> LanguageTagger | None:
     """Train on at most ``sample`` documents of each language, the first by hash of their id.
 
-    Rows with a NULL language or text are ignored. About ``sample_bytes`` of text at most
-    are taken, which bounds what reaches the driver. Returns None when nothing is labelled.
+    Rows with a NULL language or text are ignored. At most ``sample_rows`` documents and about
+    ``sample_bytes`` of text are taken, which bounds what reaches the driver. Returns None when
+    nothing is labelled.
     """
     own = docs.select(F.col(doc_id).alias("id"), F.col(language).cast("string").alias("name"), utf8(text).alias("text"))
     own = own.where("name is not null")
     first = Window.partitionBy("name").orderBy(F.xxhash64("id"), "id")
     chosen = own.select("id", "name", F.row_number().over(first).alias("rank")).where(F.col("rank") <= sample)
-    chosen = chosen.groupBy("id", "name").agg(F.min("rank").alias("rank"))
+    chosen = chosen.groupBy("id", "name").agg(F.min("rank").alias("rank")).sort("rank", "name").limit(sample_rows)
     texts, labels, size = [], [], 0
-    for row in own.join(chosen, ["id", "name"]).sort("rank", "name", "text").toLocalIterator():
+    for row in own.join(F.broadcast(chosen), ["id", "name"]).sort("rank", "name", "text").toLocalIterator():
         if row["text"]:
             texts.append(bytes(row["text"]))
             labels.append(row["name"])

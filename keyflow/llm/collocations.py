@@ -6,8 +6,9 @@ neighbours are counted in tiles: where both numbers are small a tile is full, an
 pairs then are numbered by frequency in turn, and the same step on their numbers counts
 phrases of three words, and so on, since two overlapping frequent phrases make a longer one.
 
-The numbers live in chunks of text. A chunk asks for the numbers of its own words or
-pairs only, through a join, so no vocabulary is ever sent to all tasks or to the driver.
+The numbers live in chunks of text. A small table of frequent words or pairs is sent to
+every task. From a large one, a chunk gets the numbers of its own words or pairs
+only, through a join, so neither tasks nor the driver ever hold a large vocabulary.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from keyflow.llm.common import utf8
 from keyflow.session import materialize
 
-CHUNK_WORDS = 1 << 22
-TILE = 2048
+CHUNK_WORDS = 1 << 20
+TILE = 1024
 _HEAD = 16  # tiles a side in which a full one may lie
-_BATCH_ROWS = 1 << 19
+_BATCH_ROWS = 1 << 17
+MOST_SENT = 500_000  # words or pairs in a table that every task gets
 
 # Every mark that ends a piece becomes a full stop, which no word can hold; a tab becomes a space.
 _MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"." * 9 + b" ")
@@ -129,39 +131,81 @@ def _renumbered(chunk: pa.Scalar, codes: np.ndarray, table: np.ndarray) -> pa.Re
     )
 
 
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words_numbered(chunk: pa.Scalar, codes: pa.Scalar, slots: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     """Replace a chunk's own word numbers by ranks of the overall ones; rare words become gaps."""
+    codes = np.frombuffer(codes.as_py(), np.int32)
+    table = np.zeros(codes.max(initial=0), np.int64)
+    table[slots] = ids
+    return _renumbered(chunk, codes, table)
+
+
+def _pairs_numbered(
+    chunk: pa.Scalar, codes: pa.Scalar, ids: np.ndarray, left: np.ndarray, right: np.ndarray, new: np.ndarray
+) -> pa.RecordBatch:
+    """Replace each number by that of the pair it begins; other places become gaps."""
+    pairs = np.searchsorted(ids, left) + 1 << 32 | np.searchsorted(ids, right) + 1
+    order = np.argsort(pairs)
+    codes = np.frombuffer(codes.as_py(), np.int32)
+    begun = np.zeros(len(codes), np.int64)
+    if len(pairs):
+        at, first, second = _neighbours(codes)
+        own = first << 32 | second
+        place = np.minimum(np.searchsorted(pairs[order], own), len(pairs) - 1)
+        met = pairs[order][place] == own
+        begun[at[met]] = order[place[met]] + 1
+    return _renumbered(chunk, begun, new)
+
+
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the words of chunks that come with those they asked for."""
     for batch in batches:
         for chunk, codes, known in zip(*batch.columns, strict=True):
-            codes = np.frombuffer(codes.as_py(), np.int32)
-            slots, ids = (known.values.field(f).to_numpy() for f in ("slot", "id"))
-            table = np.zeros(codes.max(initial=0), np.int64)
-            table[slots] = ids
-            yield _renumbered(chunk, codes, table)
+            yield _words_numbered(chunk, codes, *(known.values.field(f).to_numpy() for f in ("slot", "id")))
 
 
 def _number_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each number by that of the pair it begins; other places become gaps."""
+    """Number the pairs of chunks that come with those they asked for."""
     for batch in batches:
         for chunk, codes, ids, known in zip(*batch.columns, strict=True):
-            codes, ids = np.frombuffer(codes.as_py(), np.int32), ids.values.to_numpy()
-            left, right, new = (known.values.field(f).to_numpy() for f in ("left", "right", "id"))
-            pairs = np.searchsorted(ids, left) + 1 << 32 | np.searchsorted(ids, right) + 1
-            order = np.argsort(pairs)
-            at, first, second = _neighbours(codes)
-            own = first << 32 | second
-            place = np.minimum(np.searchsorted(pairs[order], own), len(pairs) - 1)
-            met = pairs[order][place] == own
-            begun = np.zeros(len(codes), np.int64)
-            begun[at[met]] = order[place[met]] + 1
-            yield _renumbered(chunk, begun, new)
+            asked = (known.values.field(f).to_numpy() for f in ("left", "right", "id"))
+            yield _pairs_numbered(chunk, codes, ids.values.to_numpy(), *asked)
+
+
+def _number_sent_words(sent):
+    """As :func:`_number_words`, with one table of all frequent words by group for every chunk."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, none = sent.value, {}
+        for batch in batches:
+            for chunk, codes, words, groups in zip(*batch.columns, strict=True):
+                own = zip(groups.values.to_pylist(), words.values.to_pylist(), strict=True)
+                ids = np.fromiter((known.get(group, none).get(word, 0) for group, word in own), np.int64)
+                yield _words_numbered(chunk, codes, np.arange(len(ids)), ids)
+
+    return number
+
+
+def _number_sent_pairs(sent):
+    """As :func:`_number_pairs`, with one table of all frequent pairs for every chunk."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, codes, ids in zip(*batch.columns, strict=True):
+                ids = ids.values.to_numpy()
+                here = np.isin(sent.value[0], ids) & np.isin(sent.value[1], ids)
+                yield _pairs_numbered(chunk, codes, ids, *(column[here] for column in sent.value))
+
+    return number
 
 
 _CHUNKS = "chunk bigint, codes binary, ids array<bigint>"
 
 
 def _ranked(rows: DataFrame, name: str) -> DataFrame:
-    """Add ``id``: 1 for the highest ``f``, and so on, numbered by sorted partition."""
+    """Add ``id``: 1 for the highest ``f``, and so on, numbered by sorted partition.
+
+    The result is written, so the planner knows its size when larger tables join it.
+    """
     parts = materialize(
         rows.sort(F.desc("f")).withColumns(
             {"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)}
@@ -172,11 +216,11 @@ def _ranked(rows: DataFrame, name: str) -> DataFrame:
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
     numbered = parts.join(F.broadcast(starts), "_part").withColumn("id", F.col("_start") + F.col("_at") + 1)
-    return numbered.drop("_part", "_at", "_size", "_start")
+    return materialize(numbered.drop("_part", "_at", "_size", "_start"), f"numbered_{name}")
 
 
 def phrase_frequencies(
-    docs: DataFrame, group: str, text: str, least: int, longest: int
+    docs: DataFrame, group: str, text: str, least: int, longest: int, most_sent: int
 ) -> tuple[list[DataFrame], DataFrame]:
     """All phrases that occur ``least`` times, by length, and the number of words of each group.
 
@@ -190,8 +234,17 @@ def phrase_frequencies(
     entries = entries.select("chunk", "slot", F.col("w.groups").alias("group"), F.col("w.words").alias("word"), "w.counts")
     totals = entries.groupBy("group").agg(F.sum("counts").alias("total"))
     frequent = _ranked(entries.groupBy("group", "word").agg(F.sum("counts").alias("f")).where(F.col("f") >= least), "words")
-    known = entries.join(frequent, ["group", "word"]).groupBy("chunk").agg(F.collect_list(F.struct("slot", "id")).alias("known"))
-    chunks = encoded.select("chunk", "codes").join(known, "chunk").mapInArrow(_number_words, _CHUNKS)
+    context = docs.sparkSession.sparkContext
+    if frequent.count() <= most_sent:
+        sent: dict[str, dict[bytes, int]] = {}
+        for row in frequent.collect():
+            sent.setdefault(row["group"], {})[bytes(row["word"])] = row["id"]
+        chunks = encoded.select("chunk", "codes", "words", "groups")
+        chunks = chunks.mapInArrow(_number_sent_words(context.broadcast(sent)), _CHUNKS)
+    else:
+        known = entries.join(frequent, ["group", "word"]).groupBy("chunk")
+        known = known.agg(F.collect_list(F.struct("slot", "id")).alias("known"))
+        chunks = encoded.select("chunk", "codes").join(known, "chunk").mapInArrow(_number_words, _CHUNKS)
     once = F.array("f")
     levels = [frequent.select("id", "group", F.array("word").alias("words"), "f", once.alias("heads"), once.alias("tails"))]
     for size in range(2, longest + 1):
@@ -201,9 +254,14 @@ def phrase_frequencies(
             pairs.groupBy("left", "right").agg(F.sum("n").alias("f")).where(F.col("f") >= least), f"pairs_{size}"
         )
         levels.append(materialize(_longer(levels[-1], frequent), f"phrases_{size}"))
-        known = pairs.join(frequent, ["left", "right"]).groupBy("chunk")
-        known = known.agg(F.collect_list(F.struct("left", "right", "id")).alias("known"))
-        chunks = chunks.join(known, "chunk").mapInArrow(_number_pairs, _CHUNKS)
+        if frequent.count() <= most_sent:
+            columns = frequent.select("left", "right", "id").toArrow().columns
+            sent_pairs = context.broadcast([column.to_numpy() for column in columns])
+            chunks = chunks.mapInArrow(_number_sent_pairs(sent_pairs), _CHUNKS)
+        else:
+            known = pairs.join(frequent, ["left", "right"]).groupBy("chunk")
+            known = known.agg(F.collect_list(F.struct("left", "right", "id")).alias("known"))
+            chunks = chunks.join(known, "chunk").mapInArrow(_number_pairs, _CHUNKS)
     return levels, totals
 
 
@@ -237,6 +295,7 @@ def collocations(
     least: int = 100,
     longest: int = 5,
     top: int = 2000,
+    most_sent: int = MOST_SENT,
 ) -> DataFrame:
     """The ``top`` collocations of each group of ``docs``, such as its languages.
 
@@ -249,9 +308,10 @@ def collocations(
     falling frequency, then by phrase.
 
     NULL groups count as ``und``; NULL, empty and wordless texts hold no phrases.
-    Repeated rows count each time, and other columns are not read.
+    Repeated rows count each time, and other columns are not read. ``most_sent`` bounds the
+    tables that are sent to all tasks; it does not change the result.
     """
-    levels, totals = phrase_frequencies(docs, group, text, least, longest)
+    levels, totals = phrase_frequencies(docs, group, text, least, longest, most_sent)
     best = None
     for phrases, longer in zip(levels[1:], [*levels[2:], None], strict=True):
         if longer is not None:

@@ -181,7 +181,8 @@ def audit_tap(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "location_records"),
         run_folder(spark, "audit-tap"),
     )
-    return spark.read.schema("stage string, key string, value string").parquet(out.audit)
+    audit = spark.read.schema("key string, value string, stage string").parquet(out.audit)
+    return audit.select("stage", "key", "value")
 
 
 def interval_left_join(spark: SparkSession, folder: str) -> DataFrame:

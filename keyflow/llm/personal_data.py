@@ -1,7 +1,9 @@
 """Personal data in text: patterns plus a character tagger.
 
 The tagger is a bidirectional LSTM over character classes with a linear-chain CRF
-on top, written and trained in numpy from labelled spans. Long stretches are read in
+on top, written and trained in numpy from labelled spans. Its training texts also show personal
+data in forms that no pattern covers, such as ``name [at] host [dot] com`` or a phone number
+without a plus sign, and ordinary numbers in the same places, so it finds what the patterns miss. Long stretches are read in
 overlapping windows; their scores are averaged and then decoded in one pass, so a
 span never depends on where a window began.
 """
@@ -28,8 +30,9 @@ _EMAIL_HERE = re.compile(rf"[{_LOCAL}]++{_DOMAIN}")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Every kind holds a digit or an at sign, so text far from one holds no personal data.
-_ANCHOR = re.compile("[0-9@]")
+# Every kind holds a digit, an at sign or a bracketed "at", so text far from one holds no personal data.
+ANCHOR = r"[0-9@]|[(\[]at[)\]]"
+_ANCHOR = re.compile(ANCHOR)
 
 
 def luhn_valid(digits: str) -> bool:
@@ -167,7 +170,7 @@ class Tagger:
         grads["input"] = chosen.transpose(0, 2, 1) @ d_inputs.reshape(2, n * length, -1)
         return {name: grads[name] / n for name in w}
 
-    def fit(self, windows: np.ndarray, tags: np.ndarray, *, steps: int = 200, batch: int = 48, rate: float = 0.03):
+    def fit(self, windows: np.ndarray, tags: np.ndarray, *, steps: int = 600, batch: int = 64, rate: float = 0.03):
         """Train with Adam on random batches; returns itself."""
         rng = np.random.default_rng(1)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -242,6 +245,51 @@ def _tagged(tags: np.ndarray) -> list[Span]:
     return spans
 
 
+def other_form(kind: int, value: str, rng: np.random.Generator) -> str:
+    """Personal data of a fixed form, written in one that people use and no pattern covers."""
+    if kind == 0:
+        at, dot = (("(at)", "(dot)"), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", " [dot] "), ("[at]", "."))[rng.integers(5)]
+        local, _, domain = value.partition("@")
+        return local + at + domain.replace(".", dot)
+    if kind == 1:
+        return value.replace(".", ("[.]", "(.)", "[dot]")[rng.integers(3)])
+    digits = re.sub("[^0-9]", "", value)
+    if kind == 2:
+        return "./_"[rng.integers(3)].join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    area, middle, last = digits[-10:-7], digits[-7:-4], digits[-4:]
+    shapes = ("({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}", "001 {} {} {}", "0{}/{}{}", "1-{}-{}-{}")
+    return shapes[rng.integers(len(shapes))].format(area, middle, last)
+
+
+def ordinary_number(rng: np.random.Generator) -> str:
+    """A date, time, amount, version, range or serial number, which a tagger must leave alone."""
+    shapes = (
+        "20{:02}-{:02}-{:02}", "{:02}.{:02}.20{:02}", "{:02}/{:02}/19{:02}", "{:02}:{:02}:{:02}", "{},{:03},{:03}", "{} {:03} {:03}",
+        "{}.{}.{}", "v{}.{}", "{}.{}.", "{}-{}", "19{:02}-20{:02}", "({})", "[{}]", "{}%", "{:08}{:08}", "#{:06}", "{}.{:02} EUR",
+    )
+    return shapes[rng.integers(len(shapes))].format(*rng.integers(1, 99, 3))
+
+
+def rewritten(text: str, spans: list[Span], rng: np.random.Generator) -> Iterator[tuple[str, list[Span]]]:
+    """Each span's surroundings twice: with the span in another form, and with an ordinary number in its place."""
+    for kind, start, end in spans:
+        before, after = text[max(0, start - MARGIN) : start], text[end : end + MARGIN]
+        value = other_form(kind, text[start:end], rng)
+        yield before + value + after, [(kind, len(before), len(before) + len(value))]
+        yield before + ordinary_number(rng) + after, []
+
+
+def _windows(text: str, spans: list[Span]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Character classes and tags of the windows that cover a text's stretches."""
+    tags, classes = np.zeros(len(text), np.int64), _classes(text)
+    for kind, start, end in spans:
+        tags[start], tags[start + 1 : end] = 2 * kind + 1, 2 * kind + 2
+    for start, end in _stretches(text):
+        for at in range(start, max(start + 1, end - STEP), STEP):
+            stop = min(at + WINDOW, end)
+            yield tuple(np.pad(values[at:stop], (0, WINDOW - stop + at)) for values in (classes, tags))
+
+
 def fit(
     docs: DataFrame,
     *,
@@ -253,28 +301,36 @@ def fit(
 ) -> Tagger:
     """Train a tagger on at most ``sample`` documents with digits or at signs, the first by id hash.
 
-    ``label`` gives the spans of a training text. At most ``sample_chars`` characters
-    reach the driver. Without such documents the tagger is untrained and finds nothing.
+    ``label`` gives the spans of a training text, which are learned as they are and
+    :func:`rewritten`. At most ``sample_chars`` characters reach the driver. Without such documents
+    the tagger is untrained and finds nothing.
     """
-    rows = sample_texts(docs.where(F.col(text).rlike("[0-9@]")), doc_id, text, sample)
-    windows, tags, size = [], [], 0
+    rows = sample_texts(docs.where(F.col(text).rlike(ANCHOR)), doc_id, text, sample)
+    texts, size = [], 0
     for row in rows.toLocalIterator():
-        own, classes = np.zeros(len(row.text), np.int64), _classes(row.text)
-        for kind, start, end in label(row.text):
-            own[start], own[start + 1 : end] = 2 * kind + 1, 2 * kind + 2
-        for start, end in _stretches(row.text):
-            for at in range(start, max(start + 1, end - STEP), STEP):
-                for values, kept in ((classes, windows), (own, tags)):
-                    part = values[at : min(at + WINDOW, end)]
-                    kept.append(np.pad(part, (0, WINDOW - len(part))))
+        texts.append(row.text)
         size += len(row.text)
         if size >= sample_chars:
             break
+    return train(texts, label)
+
+
+def train(texts: list[str], label: Callable[[str], list[Span]] = pattern_spans) -> Tagger:
+    """A tagger trained on whole texts; an untrained one, which finds nothing, if they hold no number or address."""
+    rng = np.random.default_rng(2)
+    plain, changed = [], []
+    for text in texts:
+        spans = label(text)
+        plain += _windows(text, spans)
+        for own in rewritten(text, spans, rng):
+            changed += _windows(*own)
     tagger = Tagger()
-    if windows:
-        return tagger.fit(np.stack(windows), np.stack(tags))
-    tagger.weights["bias"][0] = 1e6
-    return tagger
+    if not plain:
+        tagger.weights["bias"][0] = 1e6
+        return tagger
+    changed *= max(1, len(plain) // max(1, len(changed)))  # about as many of both
+    windows, tags = (np.stack(part) for part in zip(*plain, *changed, strict=True))
+    return tagger.fit(windows, tags)
 
 
 def all_spans(text: str, tagger: Tagger, *, least: int = 7) -> list[tuple[int, int, int, bool]]:

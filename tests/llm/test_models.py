@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from keyflow.llm import personal_data, quality_model
@@ -71,6 +72,19 @@ def test_tagger_learns_the_spans(spark, sf001):
     assert nothing.spans("call 555 1234 or a@b.cd") == []
 
 
+def test_tagger_finds_what_no_pattern_finds(sf001):
+    """Held-out texts with their personal data in other forms, and with ordinary numbers in its place."""
+    texts = [t for t in pq.read_table(f"{sf001}/documents.parquet")["text"].to_pylist() if t and re.search("[0-9@]", t)]
+    tagger = personal_data.train(texts[::2])
+    rng = np.random.default_rng(5)
+    found = wanted = both = 0
+    for text in texts[1::2]:
+        for changed, spans in personal_data.rewritten(text, personal_data.pattern_spans(text), rng):
+            new = {s[:3] for s in personal_data.all_spans(changed, tagger) if not s[3]}
+            found, wanted, both = found + len(new), wanted + len(spans), both + len(new & set(spans))
+    assert wanted > 20 and both >= 0.75 * wanted and both >= 0.8 * found
+
+
 def test_tagger_gradient():
     rng = np.random.default_rng(0)
     tagger = personal_data.Tagger(hidden=3)

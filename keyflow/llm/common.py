@@ -60,3 +60,38 @@ def sample_texts(docs: DataFrame, doc_id: str, text: str, sample: int) -> DataFr
     order = F.xxhash64(doc_id)
     last = docs.select(order.alias("h")).orderBy("h").limit(sample).agg(F.max("h")).first()[0]
     return docs.where(order <= F.lit(last)).select(F.coalesce(text, F.lit("")).alias("text")).limit(sample)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+_SCAN_BLOCK = 128
+
+
+def running(values: Column, add) -> Column:
+    """Running totals of an array of whole numbers of 0 or more under ``add``, such as a sum or a maximum.
+
+    ``add`` is associative with 0 as its neutral element. Totals are built in blocks and then
+    carried on, so the time grows with the array's length and not with its square.
+    """
+
+    def last(totals: Column) -> Column:
+        return F.coalesce(F.get(totals, F.size(totals) - 1), F.lit(0))
+
+    def grown(totals: Column, value: Column) -> Column:
+        return F.array_append(totals, add(last(totals), value))
+
+    none = F.array().cast("array<int>")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_SCAN_BLOCK))
+    blocks = F.transform(starts, lambda at: F.aggregate(F.slice(values, at, _SCAN_BLOCK), none, grown))
+
+    def carried(own: Column) -> Column:
+        before = F.aggregate(own, F.array(F.lit(0)), lambda acc, block: grown(acc, last(block)))
+        return let(before, lambda b: F.flatten(F.transform(own, lambda block, i: F.transform(block, lambda v: add(F.get(b, i), v)))))
+
+    return let(blocks, carried)

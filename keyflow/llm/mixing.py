@@ -13,6 +13,8 @@ from collections import deque
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.llm.common import free_name
+
 BUCKETS = 4096
 # The plan of up to this many source sets, a few hundred bytes each, is sent to every task.
 BROADCAST_GROUPS = 50_000
@@ -117,9 +119,10 @@ def mix(
     spark = docs.sparkSession
     key = F.to_json(F.struct(F.array_sort(F.array_distinct(sources)).alias("s")), {"ignoreNullFields": "false"})
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(BUCKETS)).cast("int")
-    rows = docs.drop(name).withColumns({"_group": F.coalesce(key, F.lit("")), "_bucket": bucket})
+    group_, bucket_, parts_ = (free_name(docs, own) for own in ("_group", "_bucket", "_parts"))
+    rows = docs.withColumns({group_: F.coalesce(key, F.lit("")), bucket_: bucket})
     sums = (
-        rows.select("_group", "_bucket", sources.alias("s"), F.coalesce(size, F.lit(0)).cast("long").alias("n"))
+        rows.select(F.col(group_).alias("_group"), F.col(bucket_).alias("_bucket"), sources.alias("s"), F.coalesce(size, F.lit(0)).cast("long").alias("n"))
         .groupBy("_group", "_bucket")
         .agg(F.first("s").alias("s"), F.sum("n").alias("n"))
     )
@@ -147,9 +150,10 @@ def mix(
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list(F.struct("copy", "source", "low", "high"))).alias("_parts"))
     )
+    parts = parts.select(F.col("_group").alias(group_), F.col("_parts").alias(parts_))
     parts = F.broadcast(parts) if len(found) <= BROADCAST_GROUPS else parts
-    used = F.filter("_parts", lambda p: F.col("_bucket").between(p["low"], p["high"]))
-    return rows.join(parts, "_group", "left").select(
+    used = F.filter(parts_, lambda p: F.col(bucket_).between(p["low"], p["high"]))
+    return rows.join(parts, group_, "left").select(
         *(c for c in docs.columns if c != name),
         F.coalesce(F.transform(used, lambda p: p["source"]), F.array().cast("array<string>")).alias(name),
     )

@@ -96,9 +96,7 @@ def fit(
     """
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("_id")).agg(F.avg(label).alias("_label"))
     chosen = known.orderBy(F.xxhash64("_id"), "_id").limit(sample)
-    rows = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("_id")).select(
-        F.col("_id"), utf8(text).alias("_text"), "_label"
-    )
+    rows = docs.select(F.col(doc_id).alias("_id"), utf8(text).alias("_text")).join(F.broadcast(chosen), "_id")
     texts, values, size = [], [], 0
     for row in rows.sort(F.xxhash64("_id"), "_id", "_text").toLocalIterator():
         texts.append(bytes(row["_text"] or b""))

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import let, number_array, sample_texts
+from keyflow.llm.common import free_name, let, number_array, running, sample_texts
 
 # Kind, pattern, the group that must be long enough, and its least length.
 PATTERNS = (
@@ -100,30 +100,45 @@ def _located(text: Column, pattern: str, kind: int, keep) -> Column:
     """
 
     def spans(found: Column) -> Column:
-        between = F.split(text, pattern, -1)
-        zero = F.lit(0)
-
-        def add(acc: Column, pair: Column) -> Column:
-            start = acc["end"] + F.char_length(pair["gap"])
-            end = start + F.char_length(pair["match"])
-            span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-            return F.struct(
-                end.alias("end"), F.when(pair["keep"], F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans")
-            )
+        between = F.transform(F.split(text, pattern, -1), F.char_length)
+        steps = let(between, lambda gaps: F.transform(found, lambda m, i: F.get(gaps, i) + F.char_length(m)))
 
-        pairs = let(
-            between,
-            lambda gaps: F.transform(
-                found, lambda m, i: F.struct(F.get(gaps, i).alias("gap"), m.alias("match"), keep(m, i).alias("keep"))
-            ),
-        )
-        return F.aggregate(
-            pairs, F.struct(zero.alias("end"), F.array().cast(SPAN).alias("spans")), add, lambda acc: acc["spans"]
-        )
+        def located(ends: Column) -> Column:
+            def span(m: Column, i: Column) -> Column:
+                end = F.get(ends, i)
+                whole = F.struct((end - F.char_length(m)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
+                return F.when(keep(m, i), whole)
+
+            return F.array_compact(F.transform(found, span)).cast(SPAN)
+
+        return let(running(steps, lambda a, b: a + b), located)
 
     return let(F.regexp_extract_all(text, F.lit(pattern)), spans)
 
 
+def _with_untouched(known: Column, tokens: Column) -> Column:
+    """Sorted spans of both arrays, without those ``tokens`` that overlap a known span.
+
+    Tokens do not overlap each other. In order of their starts, a known span touches a token if it
+    comes before and ends within or behind it, or comes next and starts within it.
+    """
+    own = len(PATTERNS)
+
+    def kept(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(s["kind"] < own, s["end"]).otherwise(0))
+
+        def untouched(reached: Column) -> Column:
+            def checked(s: Column, i: Column) -> Column:
+                following = F.coalesce(F.get(spans, i + 1)["start"] >= s["end"], F.lit(True))
+                return F.when((s["kind"] < own) | ((F.get(reached, i) <= s["start"]) & following), s)
+
+            return F.array_compact(F.transform(spans, checked))
+
+        return let(running(ends, F.greatest), untouched)
+
+    return F.when(F.size(tokens) > 0, let(F.array_sort(F.concat(known, tokens)), kept)).otherwise(F.array_sort(known))
+
+
 def _pattern_spans(text: Column, kind: int) -> Column:
     """Spans of one kind of :data:`PATTERNS`, without matches whose value is too short."""
     _, pattern, group, least = PATTERNS[kind]
@@ -163,18 +178,7 @@ def secret_spans(text: str | Column, model: list[float], *, least_score: float =
             lambda m, i: (F.size(F.array_distinct(F.split(m, ""))) >= 8) & (random_score(m, model) >= least_score),
         )
         tokens = _if_any(own, CANDIDATE, tokens)
-        return let(
-            F.concat(*parts),
-            lambda known: F.array_sort(
-                F.concat(
-                    known,
-                    F.filter(
-                        tokens,
-                        lambda t: ~F.exists(known, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])),
-                    ),
-                )
-            ),
-        )
+        return let(F.concat(*parts), lambda known: let(tokens, lambda found: _with_untouched(known, found)))
 
     return let(text, by_pattern)
 
@@ -202,9 +206,10 @@ def masked(text: str | Column, spans: Column, mask: str = "[SECRET]") -> Column:
 
 def mask_secrets(docs: DataFrame, model: list[float], *, text: str = "text", length: str = "n_chars") -> DataFrame:
     """``docs`` with the secrets in ``text`` masked; a column ``length`` is updated where the text changed."""
-    clean = docs.withColumn("_clean", let(secret_spans(text, model), lambda spans: masked(text, spans)))
-    changed = {text: F.col("_clean")}
+    name = free_name(docs, "_clean")
+    clean = docs.withColumn(name, let(secret_spans(text, model), lambda spans: masked(text, spans)))
+    changed = {text: F.col(name)}
     if length in docs.columns:
-        same = F.col("_clean").eqNullSafe(F.col(text))
-        changed[length] = F.when(same, F.col(length)).otherwise(F.char_length("_clean").cast(dict(docs.dtypes)[length]))
+        same = F.col(name).eqNullSafe(F.col(text))
+        changed[length] = F.when(same, F.col(length)).otherwise(F.char_length(name).cast(dict(docs.dtypes)[length]))
     return clean.withColumns(changed).select(*docs.columns)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import raw_values, utf8
+from keyflow.llm.common import free_name, raw_values, utf8
 from keyflow.llm.components import connected_components
 from keyflow.session import materialize
 
@@ -164,17 +164,18 @@ def keep_one_of_each_group(
     their fingerprint as well; of rows that agree in both, any one stays.
     """
     groups = materialize(_grouped(docs, doc_id, text, shingle_words, max_bits), "groups")
+    id_, print_, chosen_ = (free_name(docs, name) for name in ("_id", "_print", "_chosen"))
     own = F.col("doc_id").eqNullSafe(F.col("component_id"))
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or(own).alias("own"))
-    unclear = ids.where("rows > 1 or doc_id is null").select(F.col("doc_id").alias("_id"))
-    elsewhere = ids.where("rows > 1 or not own").select(F.col("doc_id").alias("_id"))
-    kept = docs.where(F.col(doc_id).isNotNull()).join(elsewhere, F.col(doc_id) == F.col("_id"), "left_anti")
+    unclear = ids.where("rows > 1 or doc_id is null").select(F.col("doc_id").alias(id_))
+    elsewhere = ids.where("rows > 1 or not own").select(F.col("doc_id").alias(id_))
+    kept = docs.where(F.col(doc_id).isNotNull()).join(elsewhere, F.col(doc_id) == F.col(id_), "left_anti")
     if unclear.isEmpty():
         return kept
     chosen = groups.where(own).groupBy("root").agg(F.min(F.struct("print", "doc_id")).alias("c"))
-    chosen = chosen.select(F.col("c.print").alias("_chosen"), F.col("c.doc_id").alias("_id"))
-    rows = docs.join(unclear, F.col(doc_id).eqNullSafe(F.col("_id")), "left_semi")
-    rows = rows.withColumn("_print", fingerprint(text, shingle_words))
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_chosen"))
-    rows = rows.join(chosen, same, "left_semi").dropDuplicates([doc_id, "_print"])
+    chosen = chosen.select(F.col("c.print").alias(chosen_), F.col("c.doc_id").alias(id_))
+    rows = docs.join(unclear, F.col(doc_id).eqNullSafe(F.col(id_)), "left_semi")
+    rows = rows.withColumn(print_, fingerprint(text, shingle_words))
+    same = F.col(doc_id).eqNullSafe(F.col(id_)) & (F.col(print_) == F.col(chosen_))
+    rows = rows.join(chosen, same, "left_semi").dropDuplicates([doc_id, print_])
     return kept.unionByName(rows.select(*docs.columns))

@@ -113,21 +113,22 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``df`` as Parquet and read it back.
+def write_table(df: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
+    """Write ``df`` as Parquet, with the writer's ``options``, and read it back.
 
     It is read with its known schema: a partitioned table without rows has no
     files that could tell it.
     """
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
     Used where one intermediate result feeds several branches of a plan:
     it is computed exactly once, and later stages (and retries after a lost
     executor) start from the written files instead of the full lineage.
+    ``options`` are those of the Parquet writer, such as ``compression``.
     """
-    return write_table(df, f"{run_folder(df.sparkSession, 'tables')}/{name}")
+    return write_table(df, f"{run_folder(df.sparkSession, 'tables')}/{name}", **options)

@@ -29,6 +29,7 @@ CHUNK_WORDS = 1 << 20
 TILE = 1024
 _HEAD = 16  # tiles a side in which a full one may lie
 _BATCH_ROWS = 1 << 17
+_BLOCK_PAIRS = 1 << 21
 MOST_SENT = 500_000  # words or pairs in a table that every task gets
 
 # Every mark that ends a piece becomes a full stop, which no word can hold; a tab becomes a space.
@@ -104,17 +105,74 @@ def _neighbours(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, codes[at].astype(np.int64), codes[at + 1].astype(np.int64)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``chunk, left, right, n`` for the neighbours in each chunk, by their overall numbers."""
+def _chunk_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each chunk with its distinct neighbours, by their overall numbers, and how often they occur."""
     for batch in batches:
         for chunk, codes, ids in zip(*batch.columns, strict=True):
             ids = ids.values.to_numpy()
             _, left, right = _neighbours(np.frombuffer(codes.as_py(), np.int32))
             left, right, n = tile_counts(left - 1, right - 1)
-            for start in range(0, len(n), _BATCH_ROWS):
-                part = slice(start, start + _BATCH_ROWS)
-                columns = [np.full(len(n[part]), chunk.as_py()), ids[left[part]], ids[right[part]], n[part]]
-                yield pa.record_batch(columns, ["chunk", "left", "right", "n"])
+            yield chunk.as_py(), ids[left], ids[right], n
+
+
+def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``chunk, left, right`` for the neighbours in each chunk."""
+    for chunk, left, right, n in _chunk_pairs(batches):
+        for start in range(0, len(n), _BATCH_ROWS):
+            part = slice(start, start + _BATCH_ROWS)
+            yield pa.record_batch([np.full(len(n[part]), chunk), left[part], right[part]], ["chunk", "left", "right"])
+
+
+def _pair_blocks(slices: int, kind: type):
+    """Counts of neighbours as sorted blocks, one for each of ``slices`` shares of all pairs.
+
+    The chunks of a task are added up, about ``_BLOCK_PAIRS`` pairs at a time. A block takes a
+    fraction of the room of one row for each pair.
+    """
+
+    def added(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        left, right, n = (np.concatenate(part) for part in zip(*found, strict=True))
+        share = (left * 1_000_003 + right) % slices
+        order = np.lexsort((right, left, share))
+        left, right, n, share = left[order], right[order], n[order], share[order]
+        first = np.flatnonzero(np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1])))
+        n, share = np.add.reduceat(n, first), share[first]
+        shares, starts = np.unique(share, return_index=True)
+        ends = pa.array(np.append(starts, len(share)), pa.int32())
+        blocks = (pa.ListArray.from_arrays(ends, pa.array(v)) for v in (left[first].astype(kind), right[first].astype(kind), n))
+        return pa.record_batch([pa.array(shares, pa.int64()), *blocks], ["share", "lefts", "rights", "counts"])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for _, *pairs in _chunk_pairs(batches):
+            if len(pairs[0]):
+                found.append(pairs)
+                size += len(pairs[0])
+            if size >= _BLOCK_PAIRS:
+                yield added(found)
+                found, size = [], 0
+        if found:
+            yield added(found)
+
+    return blocks
+
+
+def _pair_counts(chunks: DataFrame, numbers: int) -> DataFrame:
+    """``left, right, f``: how often each pair of neighbours occurs in all chunks; ``numbers`` is the highest number.
+
+    Blocks are shuffled by their share of the pairs and only then become rows, which are added up where they are.
+    """
+    slices = 4 * int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kind, name = (np.int32, "int") if numbers < 1 << 31 else (np.int64, "bigint")
+    schema = f"share bigint, lefts array<{name}>, rights array<{name}>, counts array<bigint>"
+    blocks = chunks.mapInArrow(_pair_blocks(slices, kind), schema).repartition("share")
+    rows = blocks.select("share", "rights", "counts", F.posexplode("lefts").alias("at", "left")).select(
+        "share",
+        F.col("left").cast("bigint").alias("left"),
+        F.get("rights", F.col("at")).cast("bigint").alias("right"),
+        F.get("counts", F.col("at")).alias("n"),
+    )
+    return rows.groupBy("share", "left", "right").agg(F.sum("n").alias("f")).drop("share")
 
 
 def _renumbered(chunk: pa.Scalar, codes: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
@@ -229,13 +287,14 @@ def phrase_frequencies(
     """
     spread = docs.select(utf8(text).alias("text"), F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"))
     encoded = spread.mapInArrow(_encode, "codes binary, words array<binary>, groups array<string>, counts array<bigint>")
-    encoded = materialize(encoded.withColumn("chunk", F.monotonically_increasing_id()), "encoded")
+    encoded = materialize(encoded.withColumn("chunk", F.monotonically_increasing_id()), "encoded", compression="zstd")
     entries = encoded.select("chunk", F.posexplode(F.arrays_zip("words", "groups", "counts")).alias("slot", "w"))
     entries = entries.select("chunk", "slot", F.col("w.groups").alias("group"), F.col("w.words").alias("word"), "w.counts")
     totals = entries.groupBy("group").agg(F.sum("counts").alias("total"))
     frequent = _ranked(entries.groupBy("group", "word").agg(F.sum("counts").alias("f")).where(F.col("f") >= least), "words")
     context = docs.sparkSession.sparkContext
-    if frequent.count() <= most_sent:
+    numbers = frequent.count()
+    if numbers <= most_sent:
         sent: dict[str, dict[bytes, int]] = {}
         for row in frequent.collect():
             sent.setdefault(row["group"], {})[bytes(row["word"])] = row["id"]
@@ -248,17 +307,16 @@ def phrase_frequencies(
     once = F.array("f")
     levels = [frequent.select("id", "group", F.array("word").alias("words"), "f", once.alias("heads"), once.alias("tails"))]
     for size in range(2, longest + 1):
-        chunks = materialize(chunks, f"chunks_{size}")
-        pairs = chunks.mapInArrow(_count_pairs, "chunk bigint, left bigint, right bigint, n bigint")
-        frequent = _ranked(
-            pairs.groupBy("left", "right").agg(F.sum("n").alias("f")).where(F.col("f") >= least), f"pairs_{size}"
-        )
+        chunks = materialize(chunks, f"chunks_{size}", compression="zstd")
+        frequent = _ranked(_pair_counts(chunks, numbers).where(F.col("f") >= least), f"pairs_{size}")
         levels.append(materialize(_longer(levels[-1], frequent), f"phrases_{size}"))
-        if frequent.count() <= most_sent:
+        numbers = frequent.count()
+        if numbers <= most_sent:
             columns = frequent.select("left", "right", "id").toArrow().columns
             sent_pairs = context.broadcast([column.to_numpy() for column in columns])
             chunks = chunks.mapInArrow(_number_sent_pairs(sent_pairs), _CHUNKS)
         else:
+            pairs = chunks.mapInArrow(_list_pairs, "chunk bigint, left bigint, right bigint")
             known = pairs.join(frequent, ["left", "right"]).groupBy("chunk")
             known = known.agg(F.collect_list(F.struct("left", "right", "id")).alias("known"))
             chunks = chunks.join(known, "chunk").mapInArrow(_number_pairs, _CHUNKS)

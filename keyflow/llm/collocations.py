@@ -32,6 +32,10 @@ _BATCH_ROWS = 1 << 17
 _BLOCK_PAIRS = 1 << 21
 MOST_SENT = 500_000  # words or pairs in a table that every task gets
 
+# A chunk is a row of megabytes. Parquet's writer would hold a hundred of them before it looks at
+# their size, and its reader takes whole row groups.
+_CHUNK_FILES = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
+
 # Every mark that ends a piece becomes a full stop, which no word can hold; a tab becomes a space.
 _MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"." * 9 + b" ")
 
@@ -214,19 +218,21 @@ def _pairs_numbered(
     return _renumbered(chunk, begun, new)
 
 
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the words of chunks that come with those they asked for."""
-    for batch in batches:
-        for chunk, codes, known in zip(*batch.columns, strict=True):
-            yield _words_numbered(chunk, codes, *(known.values.field(f).to_numpy() for f in ("slot", "id")))
+def _number_words(chunks: pa.Table, known: pa.Table) -> pa.Table:
+    """Number the words of a chunk, given those of its words that are frequent."""
+    asked = [known[c].to_numpy() for c in ("slot", "id")]
+    found = [_words_numbered(*row, *asked) for row in zip(chunks["chunk"], chunks["codes"], strict=True)]
+    return pa.Table.from_batches(found, _CHUNK_SCHEMA)
 
 
-def _number_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the pairs of chunks that come with those they asked for."""
-    for batch in batches:
-        for chunk, codes, ids, known in zip(*batch.columns, strict=True):
-            asked = (known.values.field(f).to_numpy() for f in ("left", "right", "id"))
-            yield _pairs_numbered(chunk, codes, ids.values.to_numpy(), *asked)
+def _number_pairs(chunks: pa.Table, known: pa.Table) -> pa.Table:
+    """Number the pairs of a chunk, given those of its pairs that are frequent."""
+    asked = [known[c].to_numpy() for c in ("left", "right", "id")]
+    found = [
+        _pairs_numbered(chunk, codes, ids.values.to_numpy(), *asked)
+        for chunk, codes, ids in zip(chunks["chunk"], chunks["codes"], chunks["ids"], strict=True)
+    ]
+    return pa.Table.from_batches(found, _CHUNK_SCHEMA)
 
 
 def _number_sent_words(sent):
@@ -257,6 +263,13 @@ def _number_sent_pairs(sent):
 
 
 _CHUNKS = "chunk bigint, codes binary, ids array<bigint>"
+_CHUNK_SCHEMA = pa.schema({"chunk": pa.int64(), "codes": pa.binary(), "ids": pa.list_(pa.int64())})
+
+
+def _with_known(chunks: DataFrame, known: DataFrame, number) -> DataFrame:
+    """``number`` applied to each chunk and the rows of ``known`` for it, which reach it as columns, never as one value."""
+    known = known.withColumnRenamed("chunk", "of")
+    return chunks.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(number, _CHUNKS)
 
 
 def _ranked(rows: DataFrame, name: str) -> DataFrame:
@@ -287,7 +300,7 @@ def phrase_frequencies(
     """
     spread = docs.select(utf8(text).alias("text"), F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"))
     encoded = spread.mapInArrow(_encode, "codes binary, words array<binary>, groups array<string>, counts array<bigint>")
-    encoded = materialize(encoded.withColumn("chunk", F.monotonically_increasing_id()), "encoded", compression="zstd")
+    encoded = materialize(encoded.withColumn("chunk", F.monotonically_increasing_id()), "encoded", **_CHUNK_FILES)
     entries = encoded.select("chunk", F.posexplode(F.arrays_zip("words", "groups", "counts")).alias("slot", "w"))
     entries = entries.select("chunk", "slot", F.col("w.groups").alias("group"), F.col("w.words").alias("word"), "w.counts")
     totals = entries.groupBy("group").agg(F.sum("counts").alias("total"))
@@ -301,13 +314,12 @@ def phrase_frequencies(
         chunks = encoded.select("chunk", "codes", "words", "groups")
         chunks = chunks.mapInArrow(_number_sent_words(context.broadcast(sent)), _CHUNKS)
     else:
-        known = entries.join(frequent, ["group", "word"]).groupBy("chunk")
-        known = known.agg(F.collect_list(F.struct("slot", "id")).alias("known"))
-        chunks = encoded.select("chunk", "codes").join(known, "chunk").mapInArrow(_number_words, _CHUNKS)
+        known = entries.join(frequent, ["group", "word"]).select("chunk", "slot", "id")
+        chunks = _with_known(encoded.select("chunk", "codes"), known, _number_words)
     once = F.array("f")
     levels = [frequent.select("id", "group", F.array("word").alias("words"), "f", once.alias("heads"), once.alias("tails"))]
     for size in range(2, longest + 1):
-        chunks = materialize(chunks, f"chunks_{size}", compression="zstd")
+        chunks = materialize(chunks, f"chunks_{size}", **_CHUNK_FILES)
         frequent = _ranked(_pair_counts(chunks, numbers).where(F.col("f") >= least), f"pairs_{size}")
         levels.append(materialize(_longer(levels[-1], frequent), f"phrases_{size}"))
         numbers = frequent.count()
@@ -317,9 +329,8 @@ def phrase_frequencies(
             chunks = chunks.mapInArrow(_number_sent_pairs(sent_pairs), _CHUNKS)
         else:
             pairs = chunks.mapInArrow(_list_pairs, "chunk bigint, left bigint, right bigint")
-            known = pairs.join(frequent, ["left", "right"]).groupBy("chunk")
-            known = known.agg(F.collect_list(F.struct("left", "right", "id")).alias("known"))
-            chunks = chunks.join(known, "chunk").mapInArrow(_number_pairs, _CHUNKS)
+            known = pairs.join(frequent, ["left", "right"]).select("chunk", "left", "right", "id")
+            chunks = _with_known(chunks, known, _number_pairs)
     return levels, totals
 
 

@@ -1,15 +1,17 @@
 """Visits per web map tile, for heat maps.
 
 A tile at one zoom level covers four tiles of the next, so coordinates are placed once, on the
-finest level, and halved from there. Visits are first combined per tile and
-user, so one popular tile never gathers into one task.
+finest level, and halved from there. Visits are first combined per user and finest tile.
+A user's tiles are then put in the order that follows each tile through its quarters, in which
+the tiles within any larger one are neighbours: the first of them counts the user there.
+So users are counted without a row for every user, tile and zoom level in memory.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MOST_ZOOM = 14
@@ -22,6 +24,11 @@ def coordinate(text: str) -> Column:
     return F.when(trimmed.rlike(_DECIMAL), trimmed.cast("double"))
 
 
+def _spread_bits(number: Column) -> Column:
+    """A whole number with a zero before each of its bits: its binary digits read in base 4."""
+    return F.conv(F.bin(number), 4, 10).cast("bigint")
+
+
 def visit_tiles(locations: DataFrame, *, most_zoom: int = MOST_ZOOM) -> DataFrame:
     """``zoom, x, y, visits, users``: visits and distinct keys of every tile that has a visit.
 
@@ -34,8 +41,11 @@ def visit_tiles(locations: DataFrame, *, most_zoom: int = MOST_ZOOM) -> DataFram
     east = F.floor(side * (F.col("lng") + 180) / 360)
     south = F.floor(side * (1 - F.log(F.tan(angle) + 1 / F.cos(angle)) / math.pi) / 2)
     finest = placed.groupBy("key", east.cast("int").alias("x"), south.cast("int").alias("y")).agg(F.count("*").alias("visits"))
-    every = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(most_zoom))))
-    halved = {c: F.call_function("shiftright", F.col(c), F.lit(most_zoom) - F.col("zoom")).alias(c) for c in ("x", "y")}
-    by_user = every.select("key", "zoom", *halved.values(), "visits").groupBy("zoom", "x", "y", "key")
-    totals = by_user.agg(F.sum("visits").alias("visits")).groupBy("zoom", "x", "y")
-    return totals.agg(F.sum("visits").alias("visits"), F.count("*").alias("users"))
+    path = Window.partitionBy("key").orderBy(_spread_bits(F.col("x")) + 2 * _spread_bits(F.col("y")))
+    changed = F.col("x").bitwiseXOR(F.lag("x").over(path)).bitwiseOR(F.col("y").bitwiseXOR(F.lag("y").over(path)))
+    # From this zoom level on, the tile is another one than the user's tile before it.
+    new_from = F.coalesce(most_zoom + 1 - F.length(F.bin(changed)), F.lit(0))
+    every = finest.withColumn("new_from", new_from).withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(most_zoom))))
+    halved = [F.call_function("shiftright", F.col(c), F.lit(most_zoom) - F.col("zoom")).alias(c) for c in ("x", "y")]
+    tiles = every.select("zoom", *halved, "visits", (F.col("zoom") >= F.col("new_from")).cast("int").alias("new"))
+    return tiles.groupBy("zoom", "x", "y").agg(F.sum("visits").alias("visits"), F.sum("new").alias("users"))

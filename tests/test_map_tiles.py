@@ -41,3 +41,9 @@ def test_odd_coordinates(spark):
     found = visit_tiles(spark.createDataFrame(rows, "key string, lat string, lng string")).collect()
     assert {(r.zoom, r.x, r.y): (r.visits, r.users) for r in found} == plain_tiles(rows)
     assert visit_tiles(spark.createDataFrame([], "key string, lat string, lng string")).collect() == []
+
+
+def test_no_row_per_user_and_zoom_is_aggregated(spark):
+    plan = visit_tiles(spark.createDataFrame([("a", "1", "1")], "key string, lat string, lng string"))
+    groups = re.findall(r"Aggregate \[(.*?)\]", plan._jdf.queryExecution().optimizedPlan().toString())
+    assert groups and not any("key#" in g and "zoom#" in g for g in groups)

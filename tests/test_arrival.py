@@ -8,6 +8,9 @@ from datetime import datetime, timedelta
 import brute_force as bf
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
+
+from keyflow.plans.live import users_data_value
 from keyflow.operators.arrival import with_arrival_time
 from keyflow.plans import user_queries as uq
 from keyflow.schemas import ENVELOPE
@@ -67,3 +70,11 @@ def test_arrival_time_never_falls(spark):
         found = with_arrival_time(env, offsets_per_chunk=chunk).orderBy("partition", "offset").collect()
         found = [(r.arrived - start).seconds // 60 for r in found]
         assert found == [5, 5, 9, 9, 9, 9, 12, 5, 5, 9, 9, 9, 12]
+
+
+def test_record_value_with_another_version_of_the_user(spark):
+    user = "struct<id: string, first_name: string, last_name: string, user_address: string>"
+    row = (("1", "Ann", None, None), "new", "p", "1", "2", "1")
+    joined = spark.createDataFrame([row], f"shown {user}, first_name string, location_id string, lat string, lng string, user_id string")
+    value = joined.select(users_data_value(lambda field: F.col(f"shown.{field}"))).first()[0]
+    assert value == '{"id":"1","first_name":"Ann","user_locations":[{"id":"p","lat":"1","lng":"2","user_id":"1"}]}'

@@ -63,6 +63,14 @@ def test_live_job_outputs_match_model(spark, scale, scratch):
     assert by_stage == {"users_in": len(users), "locations_in": len(locs), "joined": len(joined)}
 
 
+def test_matched_records_are_written_without_another_sort(spark, scratch):
+    """A write partitioned by status would sort all payloads of a task once more."""
+    out = run(spark, data_dir("sf0.001"), os.path.join(scratch, "run"))
+    names = os.listdir(out.path("staged"))
+    assert any(n.endswith(".parquet") for n in names) and not any("=" in n for n in names)
+    assert sorted(n for n in os.listdir(out.audit) if "=" in n) == ["stage=joined", "stage=locations_in", "stage=users_in"]
+
+
 def test_live_job_with_hot_slices_publishes_the_same(spark, sf001, scratch):
     plain = run(spark, sf001, os.path.join(scratch, "plain"))
     sliced = run(spark, sf001, os.path.join(scratch, "sliced"), rows_per_split=40)
